@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiflow.plans import analyses, cleaning
+from epiflow.plans import analyses, cleaning, cohorts, curves, indicators, quality
 from epiflow.session import zone_root
 from epiflow.sources import tables
 
@@ -107,3 +107,163 @@ def medidas_control(spark: SparkSession, root: str) -> DataFrame:
 def edad_ocupacion_uci(spark: SparkSession, root: str) -> DataFrame:
     return analyses.edad_ocupacion_uci(trusted_cases(spark, root),
                                        trusted_indicators(spark, root))
+
+
+# ------------------------------------------------------ quality reports
+
+def duplicate_audit_cases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_audit_cases(tables.case_reports(spark, root))
+
+
+def duplicate_audit_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_audit_indicators(tables.indicators(spark, root))
+
+
+def null_audit_cases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_audit_cases(tables.case_reports(spark, root))
+
+
+def null_audit_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_audit_indicators(tables.indicators(spark, root))
+
+
+def date_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    return quality.date_parse_failures(tables.case_reports(spark, root),
+                                       tables.indicators(spark, root))
+
+
+def describe_trusted_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.describe_tables(spark, {"cases": trusted_cases(spark, root),
+                                           "indicators": trusted_indicators(spark, root)})
+
+
+def trusted_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.trusted_row_counts(trusted_cases(spark, root), trusted_indicators(spark, root))
+
+
+def top_places_by_cases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.top_places_by_cases(trusted_cases(spark, root))
+
+
+def preview_trusted_cases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview_trusted_cases(trusted_cases(spark, root))
+
+
+def missing_report_date_cases(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_report_date_cases(trusted_cases(spark, root))
+
+
+def unmatched_case_dates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unmatched_case_dates(trusted_cases(spark, root),
+                                        trusted_indicators(spark, root))
+
+
+def implausible_case_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.implausible_case_values(trusted_cases(spark, root))
+
+
+def death_outcome_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.death_outcome_mismatch(trusted_cases(spark, root))
+
+
+def place_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.place_name_variants(tables.case_reports(spark, root))
+
+
+def namesake_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_municipalities(tables.case_reports(spark, root))
+
+
+# ---------------------------------------------------- indicator reports
+
+def daily_positivity(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.daily_positivity(tables.indicators(spark, root))
+
+
+def indicator_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.indicator_gap_days(tables.indicators(spark, root))
+
+
+def indicator_date_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.indicator_date_conflicts(tables.indicators(spark, root))
+
+
+def control_measure_periods(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.control_measure_periods(trusted_indicators(spark, root))
+
+
+def transmission_vaccination_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.transmission_vaccination_correlation(trusted_indicators(spark, root))
+
+
+def age_icu_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.age_icu_correlation(trusted_cases(spark, root),
+                                          trusted_indicators(spark, root))
+
+
+# --------------------------------------------------------------- curves
+
+def cases_by_department_day(spark: SparkSession, root: str) -> DataFrame:
+    return curves.cases_by_department_day(trusted_cases(spark, root))
+
+
+def rolling_7day_cases_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return curves.rolling_7day_cases_by_department(trusted_cases(spark, root))
+
+
+def cumulative_cases_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    return curves.cumulative_cases_by_municipality(trusted_cases(spark, root))
+
+
+def weekly_onset_curve(spark: SparkSession, root: str) -> DataFrame:
+    return curves.weekly_onset_curve(trusted_cases(spark, root))
+
+
+def weekly_deaths_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return curves.weekly_deaths_by_department(trusted_cases(spark, root))
+
+
+def monthly_summary_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return curves.monthly_summary_by_department(trusted_cases(spark, root))
+
+
+def reporting_delay_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return curves.reporting_delay_by_department(trusted_cases(spark, root))
+
+
+def active_cases_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return curves.active_cases_by_day(trusted_cases(spark, root))
+
+
+def late_landing_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return curves.late_landing_share_by_month(tables.case_reports(spark, root))
+
+
+# -------------------------------------------------------------- cohorts
+
+def case_fatality_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.case_fatality_by_age_band(tables.case_reports(spark, root))
+
+
+def hospitalization_share_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.hospitalization_share_by_age_band(tables.case_reports(spark, root))
+
+
+def recovery_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.recovery_rate_by_department(trusted_cases(spark, root))
+
+
+def mortality_by_municipality_code(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.mortality_by_municipality_code(trusted_cases(spark, root))
+
+
+def case_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.case_version_history(tables.case_reports(spark, root))
+
+
+def outcome_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.outcome_transitions(tables.case_reports(spark, root))
+
+
+def stratified_case_sample(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.stratified_case_sample(tables.case_reports(spark, root))

@@ -44,7 +44,9 @@ def case_columns(raw: DataFrame) -> DataFrame:
     return df.select(*CASE_COLUMNS)
 
 
-def _finished(schema_fields, dates: list[str], formats: tuple[str, ...]) -> dict[str, Column]:
+def finished_columns(schema_fields, dates: list[str], formats: tuple[str, ...]) -> dict[str, Column]:
+    """Final expression per trusted column: dates parsed, missing text
+    marked, other values cast to their trusted type."""
     exprs = {}
     for f in schema_fields:
         if f.name in dates:
@@ -58,7 +60,7 @@ def _finished(schema_fields, dates: list[str], formats: tuple[str, ...]) -> dict
 
 def finish_cases(deduped: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """Marks missing text and types the dates, in one projection."""
-    exprs = _finished(TRUSTED_CASES.fields, CASE_DATES, formats)
+    exprs = finished_columns(TRUSTED_CASES.fields, CASE_DATES, formats)
     return deduped.select(*[e.alias(n) for n, e in exprs.items()])
 
 
@@ -83,7 +85,7 @@ def indicator_columns(raw: DataFrame) -> DataFrame:
 
 
 def finish_indicators(deduped: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
-    exprs = _finished(TRUSTED_INDICATORS.fields, INDICATOR_DATES, formats)
+    exprs = finished_columns(TRUSTED_INDICATORS.fields, INDICATOR_DATES, formats)
     return deduped.select(*[e.alias(n) for n, e in exprs.items()])
 
 
@@ -149,13 +151,13 @@ def _audited(stage: DataFrame, finished_exprs: dict[str, Column], dates: list[st
 
 def audited_clean_cases(raw: DataFrame, formats: tuple[str, ...] = ()):
     """``clean_cases`` with its audits observed; returns (frame, read_audit)."""
-    exprs = _finished(TRUSTED_CASES.fields, CASE_DATES, formats)
+    exprs = finished_columns(TRUSTED_CASES.fields, CASE_DATES, formats)
     return _audited(case_columns(raw), exprs, CASE_DATES, "cases")
 
 
 def audited_clean_indicators(raw: DataFrame, formats: tuple[str, ...] = ()):
     """``clean_indicators`` with its audits observed; returns (frame, read_audit)."""
-    exprs = _finished(TRUSTED_INDICATORS.fields, INDICATOR_DATES, formats)
+    exprs = finished_columns(TRUSTED_INDICATORS.fields, INDICATOR_DATES, formats)
     return _audited(indicator_columns(raw), exprs, INDICATOR_DATES, "indicators")
 
 
