@@ -10,11 +10,14 @@ landing, merges, streams) write under :func:`epiflow.session.zone_root`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from epiflow.plans import analyses, cleaning, cohorts, curves, indicators, quality
-from epiflow.session import zone_root
-from epiflow.sources import tables
+from epiflow.plans import (
+    analyses, cleaning, cohorts, curves, indicators, merge, publish, quality, views,
+)
+from epiflow.session import new_run_id, zone_root
+from epiflow.sources import feed, files, tables
 
 
 # ------------------------------------------------------------- inputs
@@ -267,3 +270,104 @@ def outcome_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_case_sample(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.stratified_case_sample(tables.case_reports(spark, root))
+
+
+# ----------------------------------------------------------- SQL surface
+
+def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Registers the trusted tables, intermediate steps and nine analyses
+    as views; returns the view catalogue."""
+    registered = views.register_views(spark, trusted_cases(spark, root),
+                                      trusted_indicators(spark, root))
+    return views.view_catalog(spark, registered)
+
+
+def sql_casos_por_ubicacion(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "casos_por_ubicacion")
+
+
+def sql_casos_por_dia(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "casos_por_dia")
+
+
+def sql_casos_por_edad(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "casos_por_edad")
+
+
+def sql_casos_por_sexo(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "casos_por_sexo")
+
+
+def sql_recuperacion_por_sexo(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "recuperacion_por_sexo")
+
+
+def sql_tasa_recuperacion_departamento(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root),
+                              "tasa_recuperacion_departamento")
+
+
+def sql_mortalidad_municipios(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "mortalidad_municipios")
+
+
+def sql_tiempos_promedio(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root), "tiempos_promedio")
+
+
+def sql_estadisticas_recuperacion_municipios(spark: SparkSession, root: str) -> DataFrame:
+    return views.sql_analysis(spark, trusted_cases(spark, root),
+                              "estadisticas_recuperacion_municipios")
+
+
+# ------------------------------------------------------ feed and merges
+
+def ingest_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parses feed records into typed raw case rows in one pass: a single
+    write partitioned by outcome lands the parsed rows (raw case zone) and
+    the quarantined bodies together.  Returns the landed case rows."""
+    parsed = feed.parse_feed_records(tables.feed_records(spark, root))
+    out = zone_path(spark, "raw", "feed_landing")
+    (parsed.withColumn("outcome", F.when(F.col("well_formed"), F.lit("parsed"))
+                       .otherwise(F.lit("quarantined")))
+     .withColumn("body", F.when(~F.col("well_formed"), F.col("body")))
+     .drop("well_formed")
+     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+    landed = spark.read.parquet(out)
+    return landed.where(F.col("outcome") == "parsed").select(
+        "page_no", "row_in_page", "fetched_at", *[c for c in feed.CASE_COLUMNS])
+
+
+def merge_feed_into_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts the parsed feed into the landed case table and commits the
+    result as a new version of the current-case table; returns it."""
+    skipped = Observation("feed_skipped")
+    merged = merge.upsert_cases(tables.case_reports(spark, root),
+                                tables.feed_records(spark, root), skipped)
+    table = zone_path(spark, "current", "cases")
+    _, path = files.commit_version(spark, table, merged, note="merge_feed")
+    return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------ publishing
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """Cleans both inputs, publishes and registers the twelve analyses;
+    returns one row per published result."""
+    run = publish.refresh(spark, tables.case_reports(spark, root),
+                          tables.indicators(spark, root), zone_root(spark), new_run_id())
+    return publish.published_results(spark, run)
+
+
+def result_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the results as refresh_all does, then reads the results
+    folder back and describes every result in it."""
+    run = publish.refresh(spark, tables.case_reports(spark, root),
+                          tables.indicators(spark, root), zone_root(spark), new_run_id())
+    return publish.result_manifest(spark, run.refined)
+
+
+def export_trusted_cases_text(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the all-text trusted case table as CSV; returns its rows."""
+    return publish.export_trusted_cases_text(trusted_cases(spark, root),
+                                             zone_path(spark, "trusted_text", "cases"))

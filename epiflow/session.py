@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 ZONE_ROOT_CONF = "spark.epiflow.zone.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 # Settings a job on this workload wants; callers may override any of them.
 DEFAULT_CONF = {
@@ -48,14 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def zone_root(spark: SparkSession) -> str:
     """Root folder for published zones (trusted, refined, state).
 
-    ``spark.epiflow.zone.root`` wins; otherwise a ``epiflow`` folder inside
-    the shared checkpoint folder.  Raises when neither is configured, since a
-    local temporary folder is not visible to other executors.
+    ``spark.epiflow.zone.root`` wins; otherwise an ``epiflow`` folder inside
+    the shared checkpoint folder; otherwise inside the SQL warehouse folder,
+    where Spark itself keeps managed tables.  A machine-local temporary
+    folder is never chosen, as other executors could not see it.
     """
     explicit = spark.conf.get(ZONE_ROOT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = checkpoint_dir(spark)
+    shared = checkpoint_dir(spark) or spark.conf.get(WAREHOUSE_CONF, None)
     if not shared:
         raise RuntimeError(
             f"set {ZONE_ROOT_CONF} or {CHECKPOINT_CONF} to a folder shared by all executors")
