@@ -18,6 +18,8 @@ from epiflow.plans import (
 )
 from epiflow.session import new_run_id, zone_root
 from epiflow.sources import feed, files, tables
+from epiflow.streaming import cases as case_streams
+from epiflow.streaming import feed as feed_streams
 
 
 # ------------------------------------------------------------- inputs
@@ -371,3 +373,39 @@ def export_trusted_cases_text(spark: SparkSession, root: str) -> DataFrame:
     """Writes the all-text trusted case table as CSV; returns its rows."""
     return publish.export_trusted_cases_text(trusted_cases(spark, root),
                                              zone_path(spark, "trusted_text", "cases"))
+
+
+# ------------------------------------------------------------ streaming
+# Each call streams the landing folder's table (matched by file name) from a
+# fresh state folder, so the answer covers the whole table once it has arrived.
+
+def _stream_state(spark: SparkSession, name: str) -> str:
+    return zone_path(spark, "streams", name, new_run_id())
+
+
+def stream_landed_cases_per_day(spark: SparkSession, root: str) -> DataFrame:
+    state = _stream_state(spark, "landed_cases_per_day")
+    case_streams.run_landed_cases_per_day(spark, root, state,
+                                          file_filter=f"{tables.CASE_REPORTS}.parquet")
+    return case_streams.landed_cases_per_day_table(spark, state)
+
+
+def stream_deaths_with_late_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    state = _stream_state(spark, "deaths_with_late_cutoff")
+    case_streams.run_deaths_with_late_cutoff(
+        spark, root, state, file_filter=f"{tables.CASE_REPORTS}.parquet")
+    return case_streams.deaths_table(spark, state)
+
+
+def stream_current_case_status(spark: SparkSession, root: str) -> DataFrame:
+    state = _stream_state(spark, "current_case_status")
+    case_streams.run_current_case_status(spark, root, state,
+                                         file_filter=f"{tables.CASE_REPORTS}.parquet")
+    return case_streams.current_case_table(spark, state)
+
+
+def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    state = _stream_state(spark, "feed_ingest")
+    feed_streams.run_feed_ingest(spark, root, state,
+                                 file_filter=f"{tables.FEED_RECORDS}.parquet")
+    return feed_streams.ingested_feed_table(spark, state)
