@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.plans import (
-    analyses, cleaning, cohorts, curves, indicators, merge, publish, quality, views,
+    analyses, approx, cleaning, cohorts, curves, indicators, merge, models, publish, quality,
+    views,
 )
 from epiflow.session import new_run_id, zone_root
 from epiflow.sources import feed, files, tables
@@ -409,3 +410,43 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     feed_streams.run_feed_ingest(spark, root, state,
                                  file_filter=f"{tables.FEED_RECORDS}.parquet")
     return feed_streams.ingested_feed_table(spark, state)
+
+
+# ---------------------------------------------------------- approximate
+
+def approx_distinct_cases_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_cases_by_department(tables.case_reports(spark, root))
+
+
+def approx_age_quartiles_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_age_quartiles_by_department(trusted_cases(spark, root))
+
+
+def approx_top_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_municipalities(tables.case_reports(spark, root))
+
+
+# --------------------------------------------------------------- models
+
+def reproduction_number_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return models.reproduction_number_by_department(trusted_cases(spark, root))
+
+
+def epidemic_wave_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return models.epidemic_wave_segmentation(trusted_cases(spark, root))
+
+
+def municipality_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.municipality_profile_clusters(trusted_cases(spark, root))
+
+
+def death_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.death_risk_model(tables.case_reports(spark, root))
+
+
+def recovery_days_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.recovery_days_model(tables.case_reports(spark, root))
+
+
+def daily_cases_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_cases_forecast(trusted_cases(spark, root))
