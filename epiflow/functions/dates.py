@@ -38,7 +38,7 @@ def parse_date(c, formats: tuple[str, ...] = ()) -> Column:
     parsed = F.when(ymd != "", ymd.try_cast("date"))
     if formats:
         head = F.substring_index(text, " ", 1)
-        parsed = F.coalesce(parsed, *[F.try_to_date(head, F.lit(fmt)) for fmt in formats])
+        parsed = F.coalesce(parsed, *[F.try_to_date(head, fmt) for fmt in formats])
     return parsed
 
 
