@@ -19,12 +19,13 @@ def latest_rows(df: DataFrame, key: str = "id_de_caso", order: str = "ingested_a
 
     The greatest value per key comes from a narrow hash aggregate (key and
     time only, partially aggregated map-side); a left-semi join on
-    (key, time) then keeps the matching rows.  A key holding a huge share of
-    the rows is split by adaptive skew-join handling, and no task has to
-    hold one key's rows in memory.
+    (key, time) then keeps the matching rows.  The join is hinted as a
+    shuffled hash join: the per-key maxima grow with the data, so they are
+    never broadcast on a size estimate.  A key holding a huge share of the
+    rows is split by adaptive skew-join handling.
     """
     newest = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(newest, on=[key, order], how="left_semi")
+    return df.join(newest.hint("shuffle_hash"), on=[key, order], how="left_semi")
 
 
 def current_versions(df: DataFrame, key: str = "id_de_caso",
