@@ -10,12 +10,14 @@ landing, merges, streams) write under :func:`epiflow.session.zone_root`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.plans import (
-    analyses, approx, cleaning, cohorts, curves, indicators, merge, models, publish, quality,
-    views,
+    analyses, approx, cleaning, cohorts, curves, incremental, indicators, merge, models,
+    publish, quality, views,
 )
 from epiflow.session import new_run_id, zone_root
 from epiflow.sources import feed, files, tables
@@ -450,3 +452,15 @@ def recovery_days_model(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_cases_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.daily_cases_forecast(trusted_cases(spark, root))
+
+
+# ---------------------------------------------------------- incremental
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refreshes the current-case table, trusted tables and results from the
+    records landed since the previous run for the same landing folder (the
+    first run loads everything); returns the run log."""
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return incremental.incremental_refresh(spark, tables.case_reports(spark, root),
+                                           tables.indicators(spark, root),
+                                           zone_path(spark, "incremental", key))
