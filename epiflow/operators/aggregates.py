@@ -168,11 +168,13 @@ def pearson(df: DataFrame, x, y, n_name: str = "n", r_name: str = "pearson_r") -
     rows or either side has zero variance."""
     xc, yc = to_col(x).cast("double"), to_col(y).cast("double")
     both = df.where(xc.isNotNull() & yc.isNotNull())
-    stats = both.agg(F.count(F.lit(1)).alias(n_name), F.corr(xc, yc).alias("_r"),
+    stats = both.agg(F.count(F.lit(1)).alias(n_name), F.covar_samp(xc, yc).alias("_c"),
                      F.var_samp(xc).alias("_vx"), F.var_samp(yc).alias("_vy"))
-    ok = (F.col(n_name) >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan("_r")
+    ok = (F.col(n_name) >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    r = F.try_divide(F.col("_c"), F.sqrt(F.col("_vx") * F.col("_vy")))
     return stats.select(F.col(n_name).cast("long").alias(n_name),
-                        F.when(ok, F.col("_r")).alias(r_name))
+                        F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+                        .alias(r_name))
 
 
 def sum_of(columns: Iterable[str]) -> list[Column]:
