@@ -49,7 +49,7 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
     new = raw_cases if watermark is None else raw_cases.where(F.col("ingested_at") > watermark)
     window = new.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("until")).first()
     if window["n"] == 0:
-        return log
+        return log.orderBy("version")
 
     merged_obs = Observation("incremental_current")
     base = new if last is None else spark.read.parquet(f"{state}/current/v{last['version']:06d}")
