@@ -118,3 +118,10 @@ def view_catalog(spark: SparkSession, registered: list[tuple[str, str]]) -> Data
     """Registered views with their kind and column names (schemas only)."""
     rows = [(name, kind, spark.table(name).columns) for name, kind in registered]
     return spark.createDataFrame(rows, "view_name string, kind string, columns array<string>")
+
+
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """Column names and types of a table or view, in order."""
+    fields = spark.table(name).schema.fields
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
