@@ -46,6 +46,9 @@ def case_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return landing_stream(spark, CASE_REPORT, path, max_files_per_trigger, file_filter)
 
 
+_source = case_stream
+
+
 def batch_writer(out: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: each batch overwrites its own ``batch=<id>`` folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +119,7 @@ def run_landed_cases_per_day(spark: SparkSession, source: str, state: str,
     Both counts are small (one row per date), so each batch rewrites them
     whole (complete mode)."""
     for name, builder in (("records", records_per_day), ("cases", cases_per_day)):
-        q = start(builder(case_stream(spark, source, max_files_per_trigger, file_filter)),
+        q = start(builder(_source(spark, source, max_files_per_trigger, file_filter)),
                   latest_batch_writer(f"{state}/{name}"), f"{state}/_checkpoints/{name}",
                   mode="complete")
         q.awaitTermination()
@@ -165,11 +168,11 @@ def run_deaths_with_late_cutoff(spark: SparkSession, source: str, state: str,
                              file_filter: str | None = None) -> None:
     """Maintains on-time deaths per department and week, and the count of
     dropped late records."""
-    deaths = start(on_time_deaths(case_stream(spark, source, max_files_per_trigger, file_filter), max_days),
+    deaths = start(on_time_deaths(_source(spark, source, max_files_per_trigger, file_filter), max_days),
                    latest_batch_writer(f"{state}/deaths"), f"{state}/_checkpoints/deaths",
                    mode="complete")
     deaths.awaitTermination()
-    dropped = start(late_records(case_stream(spark, source, max_files_per_trigger, file_filter), max_days),
+    dropped = start(late_records(_source(spark, source, max_files_per_trigger, file_filter), max_days),
                     latest_batch_writer(f"{state}/dropped"), f"{state}/_checkpoints/dropped",
                     mode="complete")
     dropped.awaitTermination()
@@ -199,7 +202,7 @@ def run_current_case_status(spark: SparkSession, source: str, state: str,
                             max_files_per_trigger: int | None = None,
                              file_filter: str | None = None) -> None:
     """Upserts changed cases, batch by batch, into the current-case log."""
-    q = start(latest_per_case(case_stream(spark, source, max_files_per_trigger, file_filter)),
+    q = start(latest_per_case(_source(spark, source, max_files_per_trigger, file_filter)),
               batch_writer(f"{state}/changes"), f"{state}/_checkpoints/current", mode="update")
     q.awaitTermination()
 

@@ -23,6 +23,9 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return landing_stream(spark, FEED_RECORD, path, max_files_per_trigger, file_filter)
 
 
+_source = feed_stream
+
+
 def first_fetch_per_body(stream: DataFrame) -> DataFrame:
     """Earliest fetch time of every well-formed body seen so far."""
     parsed = parse_feed_records(stream)
@@ -50,11 +53,11 @@ def run_feed_ingest(spark: SparkSession, source: str, state: str,
                     max_files_per_trigger: int | None = None,
                     file_filter: str | None = None) -> None:
     """Parses landed feed pages into the raw case table and quarantine."""
-    kept = start(first_fetch_per_body(feed_stream(spark, source, max_files_per_trigger, file_filter)),
+    kept = start(first_fetch_per_body(_source(spark, source, max_files_per_trigger, file_filter)),
                  _parsed_batch_writer(f"{state}/cases"), f"{state}/_checkpoints/cases",
                  mode="update")
     kept.awaitTermination()
-    bad = start(quarantine_stream(feed_stream(spark, source, max_files_per_trigger, file_filter)),
+    bad = start(quarantine_stream(_source(spark, source, max_files_per_trigger, file_filter)),
                 batch_writer(f"{state}/quarantine"), f"{state}/_checkpoints/quarantine",
                 mode="append")
     bad.awaitTermination()
