@@ -106,23 +106,30 @@ def active_cases_by_day(cases: DataFrame) -> DataFrame:
     """Cases active on each day from the first to the last diagnosis date.
 
     A case is active from diagnosis until (not including) the earlier of its
-    recovery and death dates.  Each case contributes +1 on its diagnosis day
-    and -1 on its end day; the daily sums of those changes (one row per day)
-    are accumulated over the calendar.
+    recovery and death dates.  In one pass each case emits two events, +1
+    on its diagnosis day and -1 on its end day (0 when it is never active);
+    one aggregate sums them per day, which also gives the diagnosis span,
+    and a running sum over the calendar (one row per day) counts the
+    active cases.
     """
     diag = F.col("fecha_diagnostico")
     end = F.least(F.col("fecha_recuperacion"), F.col("fecha_muerte"))
-    spans = cases.where(diag.isNotNull()).select(diag.alias("start"), end.alias("end"))
-    live = spans.where(F.col("end").isNull() | (F.col("end") > F.col("start")))
-    changes = (live.select(F.col("start").alias("day"), F.lit(1).alias("delta"))
-               .unionByName(live.where(F.col("end").isNotNull())
-                            .select(F.col("end").alias("day"), F.lit(-1).alias("delta")))
-               .groupBy("day").agg(F.sum("delta").alias("delta")))
-    span = cases.agg(F.min(diag).alias("_lo"), F.max(diag).alias("_hi"))
+    live = end.isNull() | (end > diag)
+    events = F.array(
+        F.struct(diag.alias("day"), F.when(live, 1).otherwise(0).alias("delta"),
+                 F.lit(1).alias("starts")),
+        F.struct(end.alias("day"), F.when(live, -1).otherwise(0).alias("delta"),
+                 F.lit(0).alias("starts")))
+    per_day = (cases.where(diag.isNotNull()).select(F.explode(events).alias("e"))
+               .select("e.*").where(F.col("day").isNotNull())
+               .groupBy("day").agg(F.sum("delta").alias("delta"),
+                                   F.max("starts").alias("starts")))
+    span = per_day.where(F.col("starts") == 1).agg(F.min("day").alias("_lo"),
+                                                   F.max("day").alias("_hi"))
     calendar = span.where(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence("_lo", "_hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (calendar.join(changes, "day", "left")
+    return (calendar.join(per_day.select("day", "delta"), "day", "left")
             .withColumn("active", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long"))
             .select("day", "active").orderBy("day"))
 
