@@ -3,8 +3,9 @@
 Every word has a fixed sparse index vector with a few entries of 1 and -1.  The
 vector of a word is the sum of the index vectors of its neighbours, so words that
 occur in the same surroundings get similar vectors.  A document is the mean of its
-word vectors.  A two-layer network turns this mean into a logit, and a temperature
-that is fitted on rows kept out of training makes the logit a probability.
+word vectors, drawn towards the average document where it has few words.  A
+two-layer network turns this mean into a logit, and a temperature that is fitted on
+rows kept out of training makes the logit a probability.
 
 Vectors and network are fitted on at most ``max_rows`` labelled documents.  The
 fitted model has a fixed size, whatever the corpus; all documents are scored.
@@ -30,6 +31,7 @@ ENTRIES = 4                      # entries that are not 0 in an index vector
 MARKS = ("capitals", "number", "repeat")   # buckets 0, 1 and 2
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 CHUNK = 1 << 16                  # tokens handled at once
+PRIOR = 8.0                      # tokens that the average document counts as
 
 
 class Tokens:
@@ -79,15 +81,16 @@ def context_sums(texts: Iterable[str | None], window: int = 2) -> np.ndarray:
 
 
 def pooled(texts: Iterable[str | None], vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of each text; zeros for a text without tokens."""
+    """The mean word vector of each text (zeros for a text without tokens), then
+    its number of tokens."""
     out, tokens = [], Tokens()
     for text in texts:
         ids = tokens(text)
         total = np.zeros(DIMENSIONS)
         for start in range(0, len(ids), CHUNK):
             total += vectors[ids[start:start + CHUNK]].sum(axis=0, dtype=np.float64)
-        out.append(total / max(1, len(ids)))
-    return np.array(out).reshape(-1, DIMENSIONS)
+        out.append(np.append(total / max(1, len(ids)), len(ids)))
+    return np.array(out).reshape(-1, DIMENSIONS + 1)
 
 
 @dataclass
@@ -102,7 +105,7 @@ class QualityModel:
 
     def logits(self, x: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
-        return np.tanh((x - self.mean) / self.spread @ w1 + b1) @ w2 + b2[0]
+        return np.tanh(standardised(x, self.mean, self.spread) @ w1 + b1) @ w2 + b2[0]
 
     def probabilities(self, texts: Iterable[str | None]) -> np.ndarray:
         return sigmoid(self.logits(pooled(texts, self.vectors)) / self.temperature)
@@ -112,12 +115,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def standardised(x: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Network inputs; a text without tokens is the average document."""
+    count = x[:, -1:]
+    return (x[:, :-1] - mean) / spread * (count / (count + PRIOR))
+
+
 def fit_network(x: np.ndarray, y: np.ndarray, *, hidden: int = 32, steps: int = 3000,
                 rate: float = 0.005, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Train the two layers with Adam on the cross-entropy."""
     rng = np.random.default_rng(11)
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
-    x = (x - mean) / spread
+    mean, spread = x[:, :-1].mean(axis=0), x[:, :-1].std(axis=0) + 1e-6
+    x = standardised(x, mean, spread)
     layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden),
               rng.normal(0, hidden ** -0.5, hidden), np.zeros(1)]
     first, second = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
@@ -183,8 +192,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, *, text: str = "t
     """``docs`` with a ``score`` from 0 to 1 for every row; an existing column
     of that name is replaced.
 
-    A null text counts as empty, and an empty text gets the score of a document
-    whose mean vector is 0.  Without a model every score is 0.5.
+    A null text counts as empty, and an empty text gets the score of the
+    average document.  Without a model every score is 0.5.
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.5))
