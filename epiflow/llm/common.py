@@ -48,7 +48,7 @@ def running_totals(values: Column, block: int = 256) -> Column:
     def sums(array: Column) -> Column:
         return F.aggregate(
             array, F.array().cast("array<bigint>"),
-            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.element_at(acc, -1), F.lit(0)) + x)))
+            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + x)))
 
     starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int"))
     blocks = F.transform(starts, lambda i: sums(F.slice(values, i * block + 1, block)))
