@@ -1,6 +1,6 @@
 """Groups of linked nodes from buckets of candidates, without all pairs of a bucket.
 
-``link_buckets`` compares the members of a bucket with a few of them, the pivots.  Members
+``link_buckets`` compares the members of a bucket with one of them, its pivot.  Members
 that are linked, directly or through others, needn't be compared again, so a bucket of near
 copies is settled after one round.  Where members of different groups are left, the next
 round takes more pivots; a bucket is finished when one group is left or every pair of
@@ -58,14 +58,15 @@ def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], p
     links, groups, rounds = None, None, 0
     members = buckets.withColumn("group", F.col("node"))
     while True:
-        open_ = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"),
-                                            F.max("group").alias("high")).where("low < high").select("key", "n"))
+        open_ = (members.groupBy("key").agg(
+            F.count("*").alias("n"), F.min("node").alias("first"), F.min("group").alias("low"),
+            F.max("group").alias("high")).where("low < high").select("key", "n", "first"))
         members = write_and_read(members.join(open_, "key"), "buckets")
         if members.isEmpty():
             return groups if groups is not None else buckets.select("node", F.col("node").alias("group")).limit(0)
-        # The same nodes are pivots in many buckets, which keeps the pairs few.
+        # A node that is a pivot in one bucket tends to be one in others, which keeps the pairs few.
         place = F.pmod(F.xxhash64("node", F.lit(rounds)), F.lit(1 << 30)) / float(1 << 30)
-        chosen = place * F.col("n") < pivots
+        chosen = (F.col("node") == F.col("first")) | ((place * F.col("n") < pivots) if rounds else F.lit(False))
         first = members.where(chosen).select("key", F.col("node").alias("pivot"), F.col("group").alias("its"))
         pairs = members.join(first, "key").where(F.col("group") != F.col("its")).select(
             F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()

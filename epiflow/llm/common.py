@@ -34,6 +34,12 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, a table of a few numbers a row, marked for broadcast if it has at most
+    ``rows`` rows.  The rows are counted; a larger table is joined by a shuffle."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def words(text: Column) -> Column:
     """The whitespace-separated words of a text; none for null or blank text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.clusters import link_buckets, shared_keys
-from epiflow.llm.common import read_table, write_and_read
+from epiflow.llm.common import bounded, read_table, write_and_read
 
 SHINGLE = 9                      # characters
 BIN_SHIFT, BAND_SHIFT = 60, 61
 FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
+BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
 
 
@@ -57,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
         add_band_keys(add_shingles(lines.select(node, "line"))).groupBy("node").agg(F.first("keys").alias("keys")), "line-sketches")
     buckets = write_and_read(shared_keys(distinct.select(F.explode("keys").alias("key"), "node")), "shared-bands")
     sets = write_and_read(
-        add_shingles(lines.select(node, "line").join(buckets.select("node").distinct(), "node", "left_semi"))
+        add_shingles(lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi"))
         .groupBy("node").agg(F.first("shingles").alias("set")), "line-shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -73,10 +74,12 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     first = places.groupBy("group").agg(F.min(F.struct("id", "hash", "at")).alias("first"), F.count("*").alias("n"))
     repeats = (places.join(first.where("n > 1"), "group").where(F.struct("id", "hash", "at") != F.col("first"))
                .groupBy("id", "hash").agg(F.collect_set("at").alias("repeats")))
+    repeats = write_and_read(repeats, "repeated-lines")
+    few = (repeats.agg(F.sum(F.size("repeats"))).first()[0] or 0) <= BROADCAST_LINES
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *own)
     left = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("repeats", i))
     text = F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n")).alias("text")
-    return keyed.join(repeats, ["id", "hash"], "left").select(
+    return keyed.join(F.broadcast(repeats) if few else repeats, ["id", "hash"], "left").select(
         *[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
         F.coalesce(F.size("repeats"), F.lit(0)).alias("lines_removed"))
 
