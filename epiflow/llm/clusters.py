@@ -55,7 +55,7 @@ def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], p
     ``buckets`` has rows ``key``, ``node``; ``linked`` gets distinct pairs ``a`` < ``b`` and
     returns those that are linked.
     """
-    links, groups, rounds = None, None, 0
+    links, groups, tried, rounds = None, None, None, 0
     members = buckets.withColumn("group", F.col("node"))
     while True:
         open_ = (members.groupBy("key").agg(
@@ -70,6 +70,10 @@ def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], p
         first = members.where(chosen).select("key", F.col("node").alias("pivot"), F.col("group").alias("its"))
         pairs = members.join(first, "key").where(F.col("group") != F.col("its")).select(
             F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = write_and_read(pairs, "pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
         new = write_and_read(linked(pairs).select("a", "b"), "linked")
         if links is None or not new.isEmpty():
             links = new if links is None else links.unionByName(new)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.session import checkpoint_dir
+from epiflow.session import zone_root
 
 WHITESPACE = " \t\n\u000b\f\r"
 
@@ -18,12 +18,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that the driver
-    and all executors share."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new path in the folder that the driver and all executors share: the one
+    that ``spark.checkpoint.dir`` names, or the SQL warehouse where that is unset."""
+    return f"{zone_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def write_and_read(df: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ hashes sketches each block.  One n-gram changes one block, so the number of diff
 is at most the number of different n-grams, and two similar sets must agree in some block.
 Sets that share a block sketch are candidates.
 
-Each set also has a sketch with two bits or more for each n-gram, where an n-gram flips one
+Each set also has a sketch with four bits or more for each n-gram, where an n-gram flips one
 bit.  The Hamming distance of two such sketches is at most the number of different n-grams,
 so it rules out most candidates.  The exact similarity decides about the rest.
 
@@ -102,7 +102,7 @@ def sketch_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """The parities of the n-grams over a power of two of bits."""
-    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    bits = 1 << max(6, (4 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
