@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
@@ -17,15 +18,13 @@ def latest_rows(df: DataFrame, key: str = "id_de_caso", order: str = "ingested_a
     """All rows of each key that carry its greatest ``order`` value,
     exact copies included.
 
-    The greatest value per key comes from a narrow hash aggregate (key and
-    time only, partially aggregated map-side); a left-semi join on
-    (key, time) then keeps the matching rows.  The join is hinted as a
-    shuffled hash join: the per-key maxima grow with the data, so they are
-    never broadcast on a size estimate.  A key holding a huge share of the
-    rows is split by adaptive skew-join handling.
+    The rows of a key are ranked from the latest, which reads and shuffles the
+    table once.  Spark drops lower-ranked rows in each task before the shuffle.
+    A null key is no entity; its rows are left out.
     """
-    newest = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(newest.hint("shuffle_hash"), on=[key, order], how="left_semi")
+    newest = W.partitionBy(key).orderBy(F.desc(order))
+    return (df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
+            .withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank"))
 
 
 def current_versions(df: DataFrame, key: str = "id_de_caso",
