@@ -46,10 +46,18 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
     watermark = None if last is None else last["landed_until"]
     version = 1 if last is None else last["version"] + 1
 
-    new = raw_cases if watermark is None else raw_cases.where(F.col("ingested_at") > watermark)
+    new = raw_cases
+    if watermark is not None:
+        # Records may still land with the latest landing time seen; those merged before are skipped.
+        merged = spark.read.parquet(f"{state}/current/v{last['version']:06d}").select("id_de_caso", "ingested_at")
+        new = raw_cases.where(F.col("ingested_at") >= watermark).join(
+            merged.where(F.col("ingested_at") == watermark), ["id_de_caso", "ingested_at"], "left_anti")
     window = new.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("until")).first()
-    if window["n"] == 0:
-        return log.orderBy("version")
+    if last is not None and window["n"] == 0:
+        known = spark.read.parquet(f"{state}/trusted/v{last['version']:06d}/indicators")
+        clean = cleaning.clean_indicators(raw_indicators)
+        if clean.exceptAll(known).isEmpty() and known.exceptAll(clean).isEmpty():
+            return log.orderBy("version")
 
     merged_obs = Observation("incremental_current")
     base = new if last is None else spark.read.parquet(f"{state}/current/v{last['version']:06d}")
@@ -69,7 +77,7 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
         write_result(df, f"{state}/refined/v{version:06d}", name)
 
     entry = spark.createDataFrame(
-        [(version, watermark, window["until"], window["n"], merged_obs.get["rows"],
+        [(version, watermark, window["until"] or watermark, window["n"], merged_obs.get["rows"],
           cases.count())], RUN_LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{state}/runs")
     return spark.read.parquet(f"{state}/runs").orderBy("version")

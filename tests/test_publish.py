@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from epiflow.plans import publish
+from pyspark.sql import functions as F
+
 from epiflow.plans.incremental import incremental_refresh
 from epiflow.sources import tables
 
@@ -55,3 +57,17 @@ def test_incremental_runs_match_a_full_load(spark, small_root, tmp_path):
     assert log[-1]["trusted_cases"] == full[-1]["trusted_cases"]
     again = incremental_refresh(spark, raw, inds, state).collect()
     assert [r["version"] for r in again] == [1, 2]
+
+
+def test_incremental_keeps_late_records_of_the_same_landing_time(spark, small_root, tmp_path):
+    raw = spark.read.parquet(f"{small_root}/case_reports.parquet").dropDuplicates(["id_de_caso"])
+    inds = spark.read.parquet(f"{small_root}/indicators.parquet")
+    same = raw.orderBy("id_de_caso").limit(4).withColumn("ingested_at", F.lit("2024-01-01").cast("timestamp"))
+    first = same.orderBy("id_de_caso").limit(3)
+    state = str(tmp_path / "late")
+    assert incremental_refresh(spark, raw.limit(0), inds, state).count() == 1
+    incremental_refresh(spark, first, inds, state)
+    log = incremental_refresh(spark, same, inds, state).collect()
+    assert [r["new_records"] for r in log] == [0, 3, 1]
+    assert log[-1]["current_cases"] == 4
+    assert len(incremental_refresh(spark, same, inds.limit(5), state).collect()) == 4
