@@ -31,7 +31,7 @@ DEFAULT_URL = ("https://{domain}/resource/{dataset}.json"
                "?$limit={limit}&$offset={offset}&$order=:id")
 
 # Integer text: optional minus sign, digits, optionally a zero fractional part.
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+INTEGER_TEXT = r"^-?[0-9]+(\.0+)?\z"
 
 _CASE_TYPES = {f.name: f.dataType for f in CASE_REPORT.fields}
 
@@ -51,7 +51,8 @@ def parse_feed_records(feed: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``well_formed`` and one typed column per case key.
 
     A body is well formed when it is a JSON object (``json_object_keys``
-    is NULL for invalid or truncated JSON, empty text, ``null`` and arrays).
+    is NULL for invalid or truncated JSON, empty text, ``null`` and arrays)
+    with nothing after it.
     Absent keys give NULL, unknown keys are ignored, text values are kept
     exactly and integer columns take the value of integer text.
     """
@@ -63,7 +64,11 @@ def parse_feed_records(feed: DataFrame, body: str = "body") -> DataFrame:
         if isinstance(dtype, (T.IntegerType, T.LongType)):
             value = integer_from_text(value, dtype)
         typed.append(value.alias(name))
-    return feed.select("*", F.json_object_keys(F.col(body)).isNotNull().alias("well_formed"),
+    # With anything after the object, the body is no single element of an array or of an object.
+    alone = (F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"record":'), F.col(body), F.lit("}")))) == 1)
+    well_formed = F.json_object_keys(F.col(body)).isNotNull() & F.coalesce(alone, F.lit(False))
+    return feed.select("*", well_formed.alias("well_formed"),
                        *typed)
 
 
@@ -97,8 +102,8 @@ class FeedPage(InputPartition):
 
 
 def fetch_page(url: str, token: str | None, retries: int = 3, timeout: float = 60.0) -> list:
-    """GETs one page of JSON records; missing local pages are empty.
-    Network errors are retried with exponential back-off."""
+    """GETs one page of JSON records; the page after the last record is
+    an empty list, and anything else than a list is an error.  Network errors are retried with exponential back-off."""
     request = urllib.request.Request(url)
     if token:
         request.add_header("X-App-Token", token)
@@ -106,12 +111,10 @@ def fetch_page(url: str, token: str | None, retries: int = 3, timeout: float = 6
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
                 data = json.loads(response.read().decode("utf-8") or "[]")
-            return data if isinstance(data, list) else []
-        except FileNotFoundError:
-            return []
-        except urllib.error.URLError as err:
-            if isinstance(err.reason, FileNotFoundError):
-                return []
+            if not isinstance(data, list):
+                raise ValueError(f"{url} returned no list of records: {str(data)[:200]}")
+            return data
+        except urllib.error.URLError:
             if attempt == retries:
                 raise
             time.sleep(2 ** attempt)
@@ -123,7 +126,9 @@ class FeedReader(DataSourceReader):
         self.url = options.get("url", DEFAULT_URL)
         self.domain = options.get("domain", "")
         self.dataset = options.get("dataset", "")
-        self.limit = int(options.get("limit", "1000"))
+        if "limit" not in options:
+            raise ValueError("set option limit to the number of records wanted")
+        self.limit = int(options["limit"])
         self.page_size = int(options.get("page_size", "1000"))
         self.token = options.get("app_token")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from epiflow.sources.feed import feed_cases, quarantined_records, read_feed
+from epiflow.sources.feed import (feed_cases, fetch_page, parse_feed_records, quarantined_records, read_feed)
 from epiflow.sources.files import (
     commit_version, latest_version, read_csv, read_latest, write_result,
 )
@@ -30,7 +31,8 @@ def test_write_result_replaces_older_output(spark, tmp_path):
 
 def _write_pages(folder, records, page_size):
     # Offline pages of an invented open-data feed, named by their offset.
-    for offset in range(0, len(records), page_size):
+    # The pages after the last record are empty lists.
+    for offset in range(0, 100, page_size):
         (folder / f"page_{offset}.json").write_text(
             json.dumps(records[offset:offset + page_size]))
 
@@ -71,3 +73,19 @@ def test_versioned_table_commits_and_redo(spark, tmp_path):
     commit_version(spark, root, spark.range(4), version=2)
     assert latest_version(spark, root)[0] == 2
     assert read_latest(spark, root).count() == 4
+
+
+def test_feed_page_without_a_list_is_an_error(tmp_path):
+    page = tmp_path / "page.json"
+    page.write_text('{"error": "invented failure of the feed"}')
+    with pytest.raises(ValueError, match="no list of records"):
+        fetch_page(f"file://{page}", None)
+
+
+def test_text_around_a_record_is_quarantined(spark):
+    # Deliberately malformed bodies, made up for this test.
+    bodies = ['{"edad":"5"} xyz', '{"edad":"5"}{"edad":"6"}', '{"edad":"5"}]', '{"edad":"5\\n"}', '{"edad":"5.0"}']
+    feed = spark.createDataFrame([(body,) for body in bodies], "body string")
+    rows = parse_feed_records(feed).select("well_formed", "edad").collect()
+    assert [r["well_formed"] for r in rows] == [False, False, False, True, True]
+    assert [r["edad"] for r in rows][3:] == [None, 5]
