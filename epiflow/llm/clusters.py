@@ -49,7 +49,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
-def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], pivots: int = 4) -> DataFrame:
+def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
     """``node`` and ``group`` of all nodes that have a link.
 
     ``buckets`` has rows ``key``, ``node``; ``linked`` gets distinct pairs ``a`` < ``b`` and
@@ -80,4 +80,4 @@ def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], p
             groups = connected_groups(links)
         members = members.where(~chosen).select("key", "node").join(groups, "node", "left").select(
             "key", "node", F.coalesce("group", "node").alias("group"))
-        rounds, pivots = rounds + 1, pivots * 4
+        rounds, pivots = rounds + 1, pivots * 8

@@ -15,6 +15,10 @@ so it rules out most candidates.  The exact similarity decides about the rest.
 Blocks with fewer than two n-grams say little and aren't joined.  The bands have blocks to
 spare for them.  Sets with more such blocks than that are rare, mostly tiny ones; they are
 also joined on their first n-grams in hash order, of which similar sets share one.
+
+Long texts have hundreds of blocks, of which two similar sets share over a third.  The first
+``BLOCKS`` of them are joined.  The chance that a pair right at the threshold shares none of
+these is below one in a billion, as rare as a collision of hashes.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from epiflow.llm.clusters import link_buckets, shared_keys
 from epiflow.llm.common import bounded, read_table, write_and_read
 
 BAND = 1.5                       # the largest set of a band over the smallest
+BLOCKS = 48                      # of a band that are joined
 FIRST_ID = -(1 << 63)            # stands for a null id
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,11 +95,13 @@ def sketch_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     for band in bands:
         blocks, weak = band_blocks(band, threshold)
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)   # ascending, as the hashes are
-        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-        strong = np.diff(np.r_[starts, n]) > 1
-        parity = np.bitwise_xor.reduceat(shingles, starts)[strong]
-        keys.append(_mixed(parity + _mixed(block[starts][strong] * MIX + np.uint64(band))))
-        thin |= blocks - int(strong.sum()) > weak
+        used = int(np.searchsorted(block, min(blocks, BLOCKS)))
+        if used:
+            starts = np.flatnonzero(np.r_[True, block[1:used] != block[:used - 1]])
+            strong = np.diff(np.r_[starts, used]) > 1
+            parity = np.bitwise_xor.reduceat(shingles[:used], starts)[strong]
+            keys.append(_mixed(parity + _mixed(block[starts][strong] * MIX + np.uint64(band))))
+        thin |= blocks <= BLOCKS and blocks - (int(strong.sum()) if used else 0) > weak
     if thin:
         keys.append(_mixed(shingles[:n - math.ceil(threshold * n - 1e-9) + 1] + MIX))
     return np.unique(np.concatenate(keys)).astype(np.int64)
