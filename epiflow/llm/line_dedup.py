@@ -1,10 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-A line is the set of the nine-character shingles that begin at its words.  A hash deals them
-into 16 bins, and the smallest hash of each bin is a MinHash value.  Two neighbouring bins
-make a band.  Lines that agree in a band are candidates; the exact Jaccard similarity of
-their shingle sets decides.  Of each group of linked lines, the one in the document with the
-smallest id stays.
+A line is the set of the nine-character shingles that begin at its words and reach at most
+two words further; white space counts as one space.  A hash deals them into 16 bins, and the
+smallest hash of each bin is a MinHash value.  Two neighbouring bins make a band.  Lines that
+agree in a band are candidates; the exact Jaccard similarity of their shingle sets decides.
+Of each group of linked lines, the one in the document with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from epiflow.llm.clusters import link_buckets, shared_keys
 from epiflow.llm.common import bounded, read_table, write_and_read
 
 SHINGLE = 9                      # characters
-BIN_SHIFT, BAND_SHIFT = 60, 61
+BIN_SHIFT, BAND_SHIFT = 28, 29
 FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
 BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
@@ -24,19 +24,23 @@ FIRST_ID = -(1 << 63)            # stands for a null id
 
 def add_shingles(lines: DataFrame) -> DataFrame:
     """``lines`` with the sorted hashes of the distinct shingles of column ``line``."""
-    at_words = F.regexp_extract_all("line", F.lit(r"(?<!\S)(?=(\S[\s\S]{0,%d}))" % (SHINGLE - 1)), F.lit(1))
-    return lines.withColumn("shingles", F.sort_array(F.array_distinct(F.transform(at_words, lambda s: F.xxhash64(s)))))
+    # Extracting matches of a pattern copies the line for each match; splitting it does not.
+    at_words = F.transform("words", lambda w, i: F.substring(
+        F.concat_ws(" ", w, F.get("words", i + 1), F.get("words", i + 2)), 1, SHINGLE))
+    hashes = F.transform(at_words, lambda s: F.hash(s))
+    return (lines.withColumn("words", F.split("line", r"\s+"))
+            .withColumn("shingles", F.array_distinct(F.sort_array(hashes))).drop("words"))
 
 
 def add_band_keys(lines: DataFrame) -> DataFrame:
     """``lines`` with up to eight keys: one for each band that has a shingle."""
     least = F.filter("shingles", lambda h, i: (i == 0) | (
         F.shiftright(F.get("shingles", i - 1), BIN_SHIFT) != F.shiftright(h, BIN_SHIFT)))
-    bands = F.transform(F.sequence(F.lit(-4), F.lit(3)), lambda band: F.filter(
-        "least", lambda h: F.shiftright(h, BAND_SHIFT) == band))
-    return (lines.withColumn("least", least)
-            .withColumn("keys", F.transform(F.filter(bands, lambda b: F.size(b) > 0), lambda b: F.xxhash64(b)))
-            .drop("least"))
+    band = lambda h: F.shiftright(h, BAND_SHIFT)
+    before, after = (lambda i: F.get("least", i - 1)), (lambda i: F.get("least", i + 1))
+    keys = F.transform("least", lambda h, i: F.when((i > 0) & (band(before(i)) == band(h)), None).otherwise(
+        F.xxhash64(h, F.when(band(after(i)) == band(h), after(i)))))
+    return lines.withColumn("least", least).withColumn("keys", F.array_compact(keys)).drop("least")
 
 
 def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
@@ -61,8 +65,13 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
         add_shingles(lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi"))
         .groupBy("node").agg(F.first("shingles").alias("set")), "line-shingles")
 
+    sizes = sets.select("node", F.size("set").alias("n"))
+
     def linked(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("set_a", "set_b"))
+        # Sizes rule out most pairs before whole sets are shipped.
+        pairs = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+                 .where(F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")).select("a", "b"))
         return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
                 .where(both * (1 + threshold) >= threshold * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
