@@ -56,16 +56,35 @@ class RefreshRun:
 def register_results(spark: SparkSession, refined: str, schemas: dict[str, object],
                      database: str = RESULTS_DATABASE) -> list[str]:
     """Makes each saved result queryable as ``<database>.<name>``, an
-    external CSV table over its folder with the result's schema."""
+    external CSV table over its folder with the result's schema.
+
+    If one can't be registered, all tables point to their earlier results again.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for name, schema in schemas.items():
-        table = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=f"{refined}/{name}", source="csv",
-                                  schema=schema, **CSV_READ_OPTIONS)
-        names.append(table)
-    return names
+    tables = {f"{database}.{name}": (f"{refined}/{name}", schema) for name, schema in schemas.items()}
+    earlier = {t: (_location(spark, t), spark.table(t).schema) for t in tables if spark.catalog.tableExists(t)}
+    done = []
+    try:
+        for table, (path, schema) in tables.items():
+            done.append(table)
+            _register(spark, table, path, schema)
+    except Exception:
+        for table in done:
+            if table in earlier:
+                _register(spark, table, *earlier[table])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+        raise
+    return list(tables)
+
+
+def _register(spark: SparkSession, table: str, path: str, schema: object) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="csv", schema=schema, multiLine="true", **CSV_READ_OPTIONS)
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
 def refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicators: DataFrame,
@@ -134,19 +153,19 @@ def result_manifest(spark: SparkSession, refined: str,
         columns = reader.csv(path).columns
         entries.append((key, folder, first, columns))
         scans.append(reader.schema(", ".join(f"`c{i}` string" for i in range(len(columns))))
-                     .csv(path).select(F.lit(key).alias("name")))
+                     .csv(path).select(F.lit(folder).alias("folder")))
     meta = spark.createDataFrame(
         entries, "name string, folder string, first_file string, columns array<string>")
     if scans:
         counts = scans[0]
         for s in scans[1:]:
             counts = counts.unionByName(s)
-        counts = counts.groupBy("name").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = counts.groupBy("folder").agg(F.count(F.lit(1)).alias("row_count"))
     else:
-        counts = spark.createDataFrame([], "name string, row_count bigint")
+        counts = spark.createDataFrame([], "folder string, row_count bigint")
     labelled = meta.withColumn(
         "question", result_label(F.col("name"), F.col("first_file"), questions))
-    return (labelled.join(counts, "name", "left")
+    return (labelled.join(counts, "folder", "left")
             .select("name", "question", "columns",
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
             .orderBy("name"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from epiflow.plans import publish
+import pytest
 from pyspark.sql import functions as F
 
+from epiflow import jobs
+from epiflow.plans import publish
 from epiflow.plans.incremental import incremental_refresh
-from epiflow.sources import tables
+from epiflow.sources import files, tables
 
 
 def _refresh(spark, root, zone, run_id):
@@ -71,3 +73,35 @@ def test_incremental_keeps_late_records_of_the_same_landing_time(spark, small_ro
     assert [r["new_records"] for r in log] == [0, 3, 1]
     assert log[-1]["current_cases"] == 4
     assert len(incremental_refresh(spark, same, inds.limit(5), state).collect()) == 4
+
+
+def test_failed_registration_keeps_the_earlier_results(spark, golden_root, tmp_path, monkeypatch):
+    run = _refresh(spark, golden_root, str(tmp_path), "good")
+    before = {n: spark.table(f"epiflow_results.{n}").collect() for n in run.results}
+    schemas = {n: spark.table(f"epiflow_results.{n}").schema for n in run.results}
+    register, calls = publish._register, []
+
+    def fails_once(*args):
+        calls.append(args)
+        if len(calls) == 6:
+            raise OSError("made up for the test")
+        register(*args)
+
+    monkeypatch.setattr(publish, "_register", fails_once)
+    with pytest.raises(OSError):
+        publish.register_results(spark, str(tmp_path / "nothing"), schemas)
+    assert {n: spark.table(f"epiflow_results.{n}").collect() for n in run.results} == before
+
+
+def test_manifest_counts_folders_with_equal_file_names(spark, tmp_path):
+    for folder, rows in (("one", 2), ("two", 5)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "data.csv").write_text("a\n" + "1\n" * rows)
+    got = publish.result_manifest(spark, str(tmp_path)).collect()
+    assert sorted(r["row_count"] for r in got) == [2, 5]
+
+
+def test_merge_notes_skipped_feed_records(spark, small_root):
+    jobs.merge_feed_into_cases(spark, small_root)
+    log = files.committed_versions(spark, jobs.zone_path(spark, "current", "cases"))
+    assert '"malformed": ' in log.orderBy(F.desc("version")).first()["note"]
