@@ -11,6 +11,7 @@ landing, merges, streams) write under :func:`epiflow.session.zone_root`.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -345,12 +346,13 @@ def ingest_feed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_feed_into_cases(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the parsed feed into the landed case table and commits the
-    result as a new version of the current-case table; returns it."""
+    result as a new version of the current-case table; returns it.  The commit log
+    notes how many feed records were malformed or had no id."""
     skipped = Observation("feed_skipped")
     merged = merge.upsert_cases(tables.case_reports(spark, root),
                                 tables.feed_records(spark, root), skipped)
     table = zone_path(spark, "current", "cases")
-    _, path = files.commit_version(spark, table, merged, note="merge_feed")
+    _, path = files.commit_version(spark, table, merged, note=lambda: f"merge_feed {json.dumps(skipped.get)}")
     return spark.read.parquet(path)
 
 
@@ -379,38 +381,35 @@ def export_trusted_cases_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ streaming
-# Each call streams the landing folder's table (matched by file name) from a
-# fresh state folder, so the answer covers the whole table once it has arrived.
+# Each call streams the table of a landing folder, one file or a folder of part
+# files, and stops when it has read what is there.  With ``state``, the folder of
+# an earlier call, a job goes on where that one stopped; otherwise it starts anew.
 
-def _stream_state(spark: SparkSession, name: str) -> str:
-    return zone_path(spark, "streams", name, new_run_id())
+def _stream_state(spark: SparkSession, name: str, state: str | None) -> str:
+    return state or zone_path(spark, "streams", name, new_run_id())
 
 
-def stream_landed_cases_per_day(spark: SparkSession, root: str) -> DataFrame:
-    state = _stream_state(spark, "landed_cases_per_day")
-    case_streams.run_landed_cases_per_day(spark, root, state,
-                                          file_filter=f"{tables.CASE_REPORTS}.parquet")
+def stream_landed_cases_per_day(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "landed_cases_per_day", state)
+    case_streams.run_landed_cases_per_day(spark, tables.stream_path(root, tables.CASE_REPORTS), state)
     return case_streams.landed_cases_per_day_table(spark, state)
 
 
-def stream_deaths_with_late_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    state = _stream_state(spark, "deaths_with_late_cutoff")
-    case_streams.run_deaths_with_late_cutoff(
-        spark, root, state, file_filter=f"{tables.CASE_REPORTS}.parquet")
+def stream_deaths_with_late_cutoff(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "deaths_with_late_cutoff", state)
+    case_streams.run_deaths_with_late_cutoff(spark, tables.stream_path(root, tables.CASE_REPORTS), state)
     return case_streams.deaths_table(spark, state)
 
 
-def stream_current_case_status(spark: SparkSession, root: str) -> DataFrame:
-    state = _stream_state(spark, "current_case_status")
-    case_streams.run_current_case_status(spark, root, state,
-                                         file_filter=f"{tables.CASE_REPORTS}.parquet")
+def stream_current_case_status(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "current_case_status", state)
+    case_streams.run_current_case_status(spark, tables.stream_path(root, tables.CASE_REPORTS), state)
     return case_streams.current_case_table(spark, state)
 
 
-def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    state = _stream_state(spark, "feed_ingest")
-    feed_streams.run_feed_ingest(spark, root, state,
-                                 file_filter=f"{tables.FEED_RECORDS}.parquet")
+def stream_feed_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "feed_ingest", state)
+    feed_streams.run_feed_ingest(spark, tables.stream_path(root, tables.FEED_RECORDS), state)
     return feed_streams.ingested_feed_table(spark, state)
 
 

@@ -35,3 +35,9 @@ def feed_records(spark: SparkSession, root: str) -> DataFrame:
 def indicators(spark: SparkSession, root: str) -> DataFrame:
     """Raw daily indicator rows."""
     return read_table(spark, root, INDICATORS)
+
+
+def stream_path(root: str, name: str) -> str:
+    """Where a stream finds the landing table ``name``.  Streams read a single file only by
+    a pattern, so the path is one; it also matches a folder of part files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"

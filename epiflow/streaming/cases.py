@@ -24,26 +24,20 @@ from epiflow.operators.versions import current_versions
 from epiflow.plans.cleaning import duckdb_parse_date
 from epiflow.schemas import CASE_REPORT
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def landing_stream(spark: SparkSession, schema, path: str,
-                   max_files_per_trigger: int | None = None,
-                   file_filter: str | None = None) -> DataFrame:
-    """Parquet files arriving in the folder ``path`` (only names matching
-    ``file_filter``, if given), at most ``max_files_per_trigger`` per batch."""
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path``, a folder or a pattern, at most
+    ``max_files_per_trigger`` per batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(path)
 
 
-def case_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                file_filter: str | None = None) -> DataFrame:
+def case_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed case records arriving as Parquet files under ``path``."""
-    return landing_stream(spark, CASE_REPORT, path, max_files_per_trigger, file_filter)
+    return landing_stream(spark, CASE_REPORT, path, max_files_per_trigger)
 
 
 _source = case_stream
@@ -113,13 +107,12 @@ def cases_per_day(stream: DataFrame) -> DataFrame:
 
 
 def run_landed_cases_per_day(spark: SparkSession, source: str, state: str,
-                             max_files_per_trigger: int | None = None,
-                             file_filter: str | None = None) -> None:
+                             max_files_per_trigger: int | None = None) -> None:
     """Maintains records and cases per report date from a landing folder.
     Both counts are small (one row per date), so each batch rewrites them
     whole (complete mode)."""
     for name, builder in (("records", records_per_day), ("cases", cases_per_day)):
-        q = start(builder(_source(spark, source, max_files_per_trigger, file_filter)),
+        q = start(builder(_source(spark, source, max_files_per_trigger)),
                   latest_batch_writer(f"{state}/{name}"), f"{state}/_checkpoints/{name}",
                   mode="complete")
         q.awaitTermination()
@@ -164,15 +157,14 @@ def late_records(stream: DataFrame, max_days: int = 30) -> DataFrame:
 
 def run_deaths_with_late_cutoff(spark: SparkSession, source: str, state: str,
                                 max_days: int = 30,
-                                max_files_per_trigger: int | None = None,
-                             file_filter: str | None = None) -> None:
+                                max_files_per_trigger: int | None = None) -> None:
     """Maintains on-time deaths per department and week, and the count of
     dropped late records."""
-    deaths = start(on_time_deaths(_source(spark, source, max_files_per_trigger, file_filter), max_days),
+    deaths = start(on_time_deaths(_source(spark, source, max_files_per_trigger), max_days),
                    latest_batch_writer(f"{state}/deaths"), f"{state}/_checkpoints/deaths",
                    mode="complete")
     deaths.awaitTermination()
-    dropped = start(late_records(_source(spark, source, max_files_per_trigger, file_filter), max_days),
+    dropped = start(late_records(_source(spark, source, max_files_per_trigger), max_days),
                     latest_batch_writer(f"{state}/dropped"), f"{state}/_checkpoints/dropped",
                     mode="complete")
     dropped.awaitTermination()
@@ -199,10 +191,9 @@ def latest_per_case(stream: DataFrame) -> DataFrame:
 
 
 def run_current_case_status(spark: SparkSession, source: str, state: str,
-                            max_files_per_trigger: int | None = None,
-                             file_filter: str | None = None) -> None:
+                            max_files_per_trigger: int | None = None) -> None:
     """Upserts changed cases, batch by batch, into the current-case log."""
-    q = start(latest_per_case(_source(spark, source, max_files_per_trigger, file_filter)),
+    q = start(latest_per_case(_source(spark, source, max_files_per_trigger)),
               batch_writer(f"{state}/changes"), f"{state}/_checkpoints/current", mode="update")
     q.awaitTermination()
 

@@ -17,10 +17,9 @@ from epiflow.sources.feed import FEED_CASES_SQL, parse_feed_records
 from epiflow.streaming.cases import batch_writer, landing_stream, read_batches, start
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                file_filter: str | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed records arriving as Parquet files under ``path``."""
-    return landing_stream(spark, FEED_RECORD, path, max_files_per_trigger, file_filter)
+    return landing_stream(spark, FEED_RECORD, path, max_files_per_trigger)
 
 
 _source = feed_stream
@@ -50,14 +49,13 @@ def _parsed_batch_writer(out: str):
 
 
 def run_feed_ingest(spark: SparkSession, source: str, state: str,
-                    max_files_per_trigger: int | None = None,
-                    file_filter: str | None = None) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Parses landed feed pages into the raw case table and quarantine."""
-    kept = start(first_fetch_per_body(_source(spark, source, max_files_per_trigger, file_filter)),
+    kept = start(first_fetch_per_body(_source(spark, source, max_files_per_trigger)),
                  _parsed_batch_writer(f"{state}/cases"), f"{state}/_checkpoints/cases",
                  mode="update")
     kept.awaitTermination()
-    bad = start(quarantine_stream(_source(spark, source, max_files_per_trigger, file_filter)),
+    bad = start(quarantine_stream(_source(spark, source, max_files_per_trigger)),
                 batch_writer(f"{state}/quarantine"), f"{state}/_checkpoints/quarantine",
                 mode="append")
     bad.awaitTermination()

@@ -6,6 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from epiflow import jobs
 from epiflow.operators.versions import current_versions
 from epiflow.sources import tables
 from epiflow.streaming import cases as case_streams
@@ -47,3 +50,17 @@ def test_restarted_streams_match_batch_answers(spark, small_root, tmp_path):
                for r in case_streams.landed_cases_per_day_table(spark, state).collect()}
     distinct = raw.select("id_de_caso", "ingested_at").distinct().count()
     assert sum(v[0] for v in per_day.values()) == distinct
+
+
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_landed_cases_per_day, tables.CASE_REPORTS), (jobs.stream_deaths_with_late_cutoff, tables.CASE_REPORTS),
+    (jobs.stream_current_case_status, tables.CASE_REPORTS), (jobs.stream_feed_ingest, tables.FEED_RECORDS)])
+def test_streams_read_folders_and_resume(spark, small_root, tmp_path, job, table):
+    whole = spark.read.parquet(f"{small_root}/{table}.parquet")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    expected = job(spark, small_root)
+    halves = [whole.where(f"pmod(xxhash64(*), 2) = {i}") for i in (0, 1)]
+    for half in halves:
+        half.coalesce(2).write.mode("append").parquet(f"{landing}/{table}.parquet")
+        got = job(spark, landing, state)
+    assert got.count() == expected.count()
