@@ -2,8 +2,9 @@
 
 A line is the set of the nine-character shingles that begin at its words and reach at most
 two words further; white space counts as one space.  A hash deals them into 16 bins, and the
-smallest hash of each bin is a MinHash value.  Two neighbouring bins make a band.  Lines that
-agree in a band are candidates; the exact Jaccard similarity of their shingle sets decides.
+smallest hash of each bin is a MinHash value.  A band begins at every other bin and takes the
+next two values, past empty bins and around the end.  Lines that agree in a band are
+candidates; the exact Jaccard similarity of their shingle sets decides.
 Of each group of linked lines, the one in the document with the smallest id stays.
 """
 
@@ -16,31 +17,43 @@ from epiflow.llm.clusters import link_buckets, shared_keys
 from epiflow.llm.common import bounded, read_table, write_and_read
 
 SHINGLE = 9                      # characters
-BIN_SHIFT, BAND_SHIFT = 28, 29
+BINS, BIN_SHIFT = 16, 28         # the highest four bits of a hash name its bin
 FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
 BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
 
 
-def add_shingles(lines: DataFrame) -> DataFrame:
-    """``lines`` with the sorted hashes of the distinct shingles of column ``line``."""
-    # Extracting matches of a pattern copies the line for each match; splitting it does not.
-    at_words = F.transform("words", lambda w, i: F.substring(
-        F.concat_ws(" ", w, F.get("words", i + 1), F.get("words", i + 2)), 1, SHINGLE))
-    hashes = F.transform(at_words, lambda s: F.hash(s))
-    return (lines.withColumn("words", F.split("line", r"\s+"))
-            .withColumn("shingles", F.array_distinct(F.sort_array(hashes))).drop("words"))
+def shingle(word: Column, second: Column, third: Column) -> Column:
+    """The hash of the shingle that begins at a word."""
+    return F.hash(F.substring(F.concat_ws(" ", word, second, third), 1, SHINGLE))
 
 
-def add_band_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with up to eight keys: one for each band that has a shingle."""
-    least = F.filter("shingles", lambda h, i: (i == 0) | (
-        F.shiftright(F.get("shingles", i - 1), BIN_SHIFT) != F.shiftright(h, BIN_SHIFT)))
-    band = lambda h: F.shiftright(h, BAND_SHIFT)
-    before, after = (lambda i: F.get("least", i - 1)), (lambda i: F.get("least", i + 1))
-    keys = F.transform("least", lambda h, i: F.when((i > 0) & (band(before(i)) == band(h)), None).otherwise(
-        F.xxhash64(h, F.when(band(after(i)) == band(h), after(i)))))
-    return lines.withColumn("least", least).withColumn("keys", F.array_compact(keys)).drop("least")
+def shingle_sets(lines: DataFrame) -> DataFrame:
+    """``node`` and ``set``, the hashes of the distinct shingles, for each line of ``lines``."""
+    hashes = F.transform("words", lambda w, i: shingle(w, F.get("words", i + 1), F.get("words", i + 2)))
+    return (lines.select("node", F.split("line", r"\s+").alias("words"))
+            .select("node", F.array_distinct(hashes).alias("set")).groupBy("node").agg(F.first("set").alias("set")))
+
+
+def band_keys(lines: DataFrame) -> DataFrame:
+    """``node`` and up to eight ``keys`` for each distinct line of ``lines``."""
+    # One row per shingle keeps this in generated code; tasks reduce it to one row per line.
+    words = lines.select("node", F.split("line", r"\s+").alias("words")) \
+                 .select("node", "words", F.posexplode("words").alias("i", "word"))
+    hashes = words.select("node", shingle(
+        F.col("word"), F.get("words", F.col("i") + 1), F.get("words", F.col("i") + 2)).alias("h"))
+    place = F.shiftright("h", BIN_SHIFT)
+    least = hashes.groupBy("node").agg(*[F.min(F.when(place == b, F.col("h"))).alias(f"bin{b + BINS // 2}")
+                                         for b in range(-BINS // 2, BINS // 2)])
+    bins = least.select("node", F.array(*[f"bin{b}" for b in range(BINS)]).alias("bins")) \
+                .withColumn("filled", F.array_compact("bins"))
+
+    def key(band: Column) -> Column:
+        before = F.size(F.array_compact(F.slice("bins", 1, band * 2)))
+        return F.xxhash64(*[F.get("filled", (before + i) % F.size("filled")) for i in (0, 1)])
+
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BINS // 2 - 1)), key)
+    return bins.select("node", F.array_distinct(keys).alias("keys"))
 
 
 def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
@@ -57,13 +70,10 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     lines = (docs.select(*own, F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .where(F.col("line").rlike(FIVE_WORDS)).withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))))
     node = F.xxhash64("line").alias("node")
-    # One row per distinct line: repeats are reduced in each task before the shuffle.
-    distinct = write_and_read(
-        add_band_keys(add_shingles(lines.select(node, "line"))).groupBy("node").agg(F.first("keys").alias("keys")), "line-sketches")
+    distinct = write_and_read(band_keys(lines.select(node, "line")), "line-sketches")
     buckets = write_and_read(shared_keys(distinct.select(F.explode("keys").alias("key"), "node")), "shared-bands")
-    sets = write_and_read(
-        add_shingles(lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi"))
-        .groupBy("node").agg(F.first("shingles").alias("set")), "line-shingles")
+    sets = write_and_read(shingle_sets(
+        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi")), "line-shingles")
 
     sizes = sets.select("node", F.size("set").alias("n"))
 
