@@ -1,7 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-A line is the set of the nine-character shingles that begin at its words and reach at most
-two words further; white space counts as one space.  A hash deals them into 16 bins, and the
+A line is the set of the nine-character shingles that begin at its words; white space counts
+as one space.  A hash deals them into 16 bins, and the
 smallest hash of each bin is a MinHash value.  A band begins at every other bin and takes the
 next two values, past empty bins and around the end.  Lines that agree in a band are
 candidates; the exact Jaccard similarity of their shingle sets decides.
@@ -10,50 +10,90 @@ Of each group of linked lines, the one in the document with the smallest id stay
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.clusters import link_buckets, shared_keys
-from epiflow.llm.common import bounded, read_table, write_and_read
+from epiflow.llm.common import bounded, read_table, sorted_distinct, write_and_read
 
 SHINGLE = 9                      # characters
-BINS, BIN_SHIFT = 16, 28         # the highest four bits of a hash name its bin
+BIN_BITS, BANDS = 4, 8            # the highest bits of a hash name its bin
+PORTION = 2_000_000              # bytes of lines that are hashed together
+PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
 BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
 
 
-def shingle(word: Column, second: Column, third: Column) -> Column:
-    """The hash of the shingle that begins at a word."""
-    return F.hash(F.substring(F.concat_ws(" ", word, second, third), 1, SHINGLE))
+def _shingles(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of the lines, sorted: the number of the line in the upper 32
+    bits, the hash in the lower."""
+    chars = np.frombuffer("\n".join([*lines, " " * SHINGLE]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    end = chars == 10
+    space = (chars == 32) | ((chars >= 9) & (chars <= 13))
+    if (more := space[1:] & space[:-1] & ~end[1:]).any():
+        kept = np.r_[True, ~more[:-SHINGLE], np.full(SHINGLE, True)]
+        chars, end, space = chars[kept], end[kept], space[kept]
+    starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
+    line = np.cumsum(end)[starts].astype(np.uint64)
+    hashes, inside = np.zeros(len(starts), np.uint64), np.full(len(starts), True)
+    for i in range(SHINGLE):
+        inside &= ~end[starts + i]
+        hashes = hashes * PRIME + np.where(inside, np.where(space[starts + i], 32, chars[starts + i]), 0).astype(np.uint64)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX
+    return sorted_distinct((line << np.uint64(32)) | (hashes >> np.uint64(32)))
+
+
+def _band_keys(shingles: np.ndarray, lines: int) -> np.ndarray:
+    """The keys of the bands of each line, one line after the other."""
+    bins = shingles >> np.uint64(32 - BIN_BITS)
+    first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
+    bins, least = bins[first].astype(np.int64), shingles[first] & np.uint64(0xFFFFFFFF)
+    edges = np.searchsorted(bins, np.arange(lines + 1) << BIN_BITS)
+    start, filled = np.repeat(edges[:-1], BANDS), np.repeat(np.diff(edges), BANDS)
+    place = np.searchsorted(bins, np.arange(lines * BANDS) * ((1 << BIN_BITS) // BANDS)) - start
+    one, two = (least[start + (place + i) % filled] for i in (0, 1))
+    keys = ((one << np.uint64(32)) | two) * MIX
+    return (keys ^ (keys >> np.uint64(32))).view(np.int64)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Nodes and lines, in portions that take little memory whatever the length of lines."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch["line"]).to_numpy(zero_copy_only=False)) // PORTION
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(size)]
+        for a, b in itertools.pairwise(edges):
+            if a < b:
+                yield batch["node"][a:b], batch["line"][a:b].to_pylist()
 
 
-def shingle_sets(lines: DataFrame) -> DataFrame:
-    """``node`` and ``set``, the hashes of the distinct shingles, for each line of ``lines``."""
-    hashes = F.transform("words", lambda w, i: shingle(w, F.get("words", i + 1), F.get("words", i + 2)))
-    return (lines.select("node", F.split("line", r"\s+").alias("words"))
-            .select("node", F.array_distinct(hashes).alias("set")).groupBy("node").agg(F.first("set").alias("set")))
+def band_keys(lines: DataFrame) -> DataFrame:
+    """``node`` and eight ``keys`` for each row of ``lines`` (``node``, ``line``)."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, texts in _portions(batches):
+            keys = _band_keys(_shingles(texts), len(texts))
+            offsets = np.arange(len(texts) + 1, dtype=np.int32) * BANDS
+            yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(offsets, keys)], ["node", "keys"])
 
+    return lines.mapInArrow(rows, "node bigint, keys array<bigint>")
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``node`` and up to eight ``keys`` for each distinct line of ``lines``."""
-    # One row per shingle keeps this in generated code; tasks reduce it to one row per line.
-    words = lines.select("node", F.split("line", r"\s+").alias("words")) \
-                 .select("node", "words", F.posexplode("words").alias("i", "word"))
-    hashes = words.select("node", shingle(
-        F.col("word"), F.get("words", F.col("i") + 1), F.get("words", F.col("i") + 2)).alias("h"))
-    place = F.shiftright("h", BIN_SHIFT)
-    least = hashes.groupBy("node").agg(*[F.min(F.when(place == b, F.col("h"))).alias(f"bin{b + BINS // 2}")
-                                         for b in range(-BINS // 2, BINS // 2)])
-    bins = least.select("node", F.array(*[f"bin{b}" for b in range(BINS)]).alias("bins")) \
-                .withColumn("filled", F.array_compact("bins"))
-
-    def key(band: Column) -> Column:
-        before = F.size(F.array_compact(F.slice("bins", 1, band * 2)))
-        return F.xxhash64(*[F.get("filled", (before + i) % F.size("filled")) for i in (0, 1)])
-
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BINS // 2 - 1)), key)
-    return bins.select("node", F.array_distinct(keys).alias("keys"))
+
+def shingle_sets(lines: DataFrame) -> DataFrame:
+    """``node`` and ``set``, the hashes of the distinct shingles, for each row of ``lines``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, texts in _portions(batches):
+            found = _shingles(texts)
+            offsets = np.searchsorted(found, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
+            sets = pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([nodes, sets], ["node", "set"])
+
+    return lines.mapInArrow(rows, "node bigint, set array<int>")
 
 
 def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
@@ -70,10 +110,12 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     lines = (docs.select(*own, F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .where(F.col("line").rlike(FIVE_WORDS)).withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))))
     node = F.xxhash64("line").alias("node")
-    distinct = write_and_read(band_keys(lines.select(node, "line")), "line-sketches")
-    buckets = write_and_read(shared_keys(distinct.select(F.explode("keys").alias("key"), "node")), "shared-bands")
+    # Repeats of a line are reduced in each task, before the shuffle.
+    keys = band_keys(lines.select(node, "line")).select(F.explode("keys").alias("key"), "node").distinct()
+    buckets = write_and_read(shared_keys(keys), "shared-bands")
     sets = write_and_read(shingle_sets(
-        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi")), "line-shingles")
+        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi"))
+        .groupBy("node").agg(F.first("set").alias("set")), "line-shingles")
 
     sizes = sets.select("node", F.size("set").alias("n"))
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.llm.clusters import link_buckets, shared_keys
-from epiflow.llm.common import bounded, read_table, write_and_read
+from epiflow.llm.common import bounded, read_table, sorted_distinct, write_and_read
 
 BAND = 1.5                       # the largest set of a band over the smallest
 BLOCKS = 48                      # of a band that are joined
@@ -69,7 +69,7 @@ class Shingles:
         runs = np.full(len(ids) - size + 1, size, np.uint64)
         for i in range(size):
             runs = _mixed(runs * MIX + ids[i:i + len(runs)])
-        return np.unique(runs)
+        return sorted_distinct(runs)
 
 
 def set_node(shingles: np.ndarray) -> int:
@@ -104,7 +104,7 @@ def sketch_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
         thin |= blocks <= BLOCKS and blocks - (int(strong.sum()) if used else 0) > weak
     if thin:
         keys.append(_mixed(shingles[:n - math.ceil(threshold * n - 1e-9) + 1] + MIX))
-    return np.unique(np.concatenate(keys)).astype(np.int64)
+    return sorted_distinct(np.concatenate(keys)).astype(np.int64)
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
