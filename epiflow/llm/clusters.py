@@ -37,7 +37,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up")) \
                  .withColumn("up", F.least("node", "up"))
-        up = write_and_read(up, "parents")
         top = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
         up = write_and_read(up.join(top, "up").select("node", F.col("top").alias("up")), "parents")
         groups = write_and_read(groups.join(up.withColumnRenamed("node", "group"), "group", "left").select(
@@ -49,13 +48,25 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
+def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` between their nodes or new ones.  Only links between
+    different groups are followed, so late rounds with few links stay small."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+    tops = connected_groups(between)
+    moved = groups.join(tops.select(F.col("node").alias("group"), F.col("group").alias("top")), "group", "left") \
+                  .select("node", F.coalesce("top", "group").alias("group"))
+    return write_and_read(moved.unionByName(tops.join(groups, "node", "left_anti")), "groups")
+
+
 def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
     """``node`` and ``group`` of all nodes that have a link.
 
     ``buckets`` has rows ``key``, ``node``; ``linked`` gets distinct pairs ``a`` < ``b`` and
     returns those that are linked.
     """
-    links, groups, tried, rounds = None, None, None, 0
+    groups, tried, rounds = None, None, 0
     members = buckets.withColumn("group", F.col("node"))
     while True:
         open_ = (members.groupBy("key").agg(
@@ -75,9 +86,10 @@ def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], p
         pairs = write_and_read(pairs, "pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
         new = write_and_read(linked(pairs).select("a", "b"), "linked")
-        if links is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            groups = connected_groups(links)
+        if groups is None:
+            groups = connected_groups(new)
+        elif not new.isEmpty():
+            groups = join_groups(groups, new)
         members = members.where(~chosen).select("key", "node").join(groups, "node", "left").select(
             "key", "node", F.coalesce("group", "node").alias("group"))
         rounds, pivots = rounds + 1, pivots * 8
