@@ -1,8 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-A line is the set of the nine-character shingles that begin at its words; white space counts
-as one space.  A hash deals them into 16 bins, and the
-smallest hash of each bin is a MinHash value.  A band begins at every other bin and takes the
+A line is the set of all its nine-character shingles, or one shingle if it is shorter; white
+space counts as one space.  A hash deals them into 16 bins, and the smallest hash of each bin is a MinHash value.  A band begins at every other bin and takes the
 next two values, past empty bins and around the end.  Lines that agree in a band are
 candidates; the exact Jaccard similarity of their shingle sets decides.
 Of each group of linked lines, the one in the document with the smallest id stays.
@@ -24,13 +23,22 @@ from epiflow.llm.common import bounded, read_table, sorted_distinct, write_and_r
 
 SHINGLE = 9                      # characters
 BIN_BITS, BANDS = 4, 8            # the highest bits of a hash name its bin
-PORTION = 2_000_000              # bytes of lines that are hashed together
+PORTION = 1_000_000              # bytes of lines that are hashed together
 PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
 BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
 
 
+def _short_hashes(chars: np.ndarray, end: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of whole lines that are shorter than a shingle."""
+    hashes, inside = np.zeros(len(starts), np.uint64), np.full(len(starts), True)
+    for i in range(SHINGLE):
+        inside &= ~end[starts + i]
+        hashes = hashes * PRIME + np.where(inside, chars[starts + i], np.uint64(0))
+    return hashes
+
+
 def _shingles(lines: list[str]) -> np.ndarray:
     """The distinct shingles of the lines, sorted: the number of the line in the upper 32
     bits, the hash in the lower."""
@@ -40,12 +48,18 @@ def _shingles(lines: list[str]) -> np.ndarray:
     if (more := space[1:] & space[:-1] & ~end[1:]).any():
         kept = np.r_[True, ~more[:-SHINGLE], np.full(SHINGLE, True)]
         chars, end, space = chars[kept], end[kept], space[kept]
-    starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
-    line = np.cumsum(end)[starts].astype(np.uint64)
-    hashes, inside = np.zeros(len(starts), np.uint64), np.full(len(starts), True)
+    chars = np.where(space & ~end, 32, chars).astype(np.uint64)
+    before = np.cumsum(end)
+    stops = np.flatnonzero(end)
+    firsts = np.r_[0, stops[:-1] + 1]
+    whole = np.flatnonzero((before[SHINGLE - 1:] == before[:1 - SHINGLE]) & ~end[:1 - SHINGLE])
+    whole = whole[:np.searchsorted(whole, stops[-1])]      # without the padding
+    short = firsts[stops - firsts < SHINGLE]
+    hashes = np.zeros(len(whole), np.uint64)
     for i in range(SHINGLE):
-        inside &= ~end[starts + i]
-        hashes = hashes * PRIME + np.where(inside, np.where(space[starts + i], 32, chars[starts + i]), 0).astype(np.uint64)
+        hashes = hashes * PRIME + chars[whole + i]
+    hashes = np.r_[hashes, _short_hashes(chars, end, short)]
+    line = before[np.r_[whole, short]].astype(np.uint64)
     hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX
     return sorted_distinct((line << np.uint64(32)) | (hashes >> np.uint64(32)))
 
@@ -114,8 +128,8 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     keys = band_keys(lines.select(node, "line")).select(F.explode("keys").alias("key"), "node").distinct()
     buckets = write_and_read(shared_keys(keys), "shared-bands")
     sets = write_and_read(shingle_sets(
-        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi"))
-        .groupBy("node").agg(F.first("set").alias("set")), "line-shingles")
+        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi")
+        .groupBy("node").agg(F.first("line").alias("line"))), "line-shingles")
 
     sizes = sets.select("node", F.size("set").alias("n"))
 

@@ -160,6 +160,20 @@ def test_repeated_lines_go_once(spark, odd, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    rows = [(i, f"See https://example.org/{page} for the full text") for i, page in enumerate(
+        ["a/first-story", "b/other-page"])]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == dict(rows)
+
+
+def test_shingles_begin_at_every_character():
+    lines = ["abcdefghijk", "ab \t cd", "x", "one  two three"]
+    found = line_dedup._shingles(lines)
+    sizes = [sum(1 for s in found.tolist() if s >> 32 == i) for i in range(len(lines))]
+    assert sizes == [3, 1, 1, 5]
+
+
 def test_near_duplicates_match_brute_force(spark, odd, empty):
     rng = random.Random(4)
     texts = []
