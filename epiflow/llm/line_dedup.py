@@ -25,7 +25,6 @@ SHINGLE = 9                      # characters
 BIN_BITS, BANDS = 4, 8            # the highest bits of a hash name its bin
 PORTION = 1_000_000              # bytes of lines that are hashed together
 PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
-FIVE_WORDS = r"^\s*(?:\S+\s+){4}\S"
 BROADCAST_LINES = 1_000_000
 FIRST_ID = -(1 << 63)            # stands for a null id
 
@@ -114,15 +113,15 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     """``docs`` without the lines that another kept line repeats, with ``lines_removed``.
 
     ``docs`` has ``doc_id`` and ``text``.  Lines end at line feeds and are compared without
-    surrounding white space.  Lines of fewer than five words always stay.  A document that
-    loses all its lines gets an empty text; null and empty texts stay as they are.  Rows with
-    equal id and text count as one document, and a null id as the lowest.
+    surrounding white space.  Blank lines always stay; all others take part, however short.  A
+    document that loses all its lines gets an empty text; null and empty texts stay as they
+    are.  Rows with equal id and text count as one document, and a null id as the lowest.
     """
     docs = docs.drop("lines_removed")
     own = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(FIRST_ID)).alias("id"),
            F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")]
     lines = (docs.select(*own, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.col("line").rlike(FIVE_WORDS)).withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))))
+             .withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))).where("line <> ''"))
     node = F.xxhash64("line").alias("node")
     # Repeats of a line are reduced in each task, before the shuffle.
     keys = band_keys(lines.select(node, "line")).select(F.explode("keys").alias("key"), "node").distinct()

@@ -155,7 +155,7 @@ def test_repeated_lines_go_once(spark, odd, empty):
     rows = [(1, f"{line}\n{other}"), (2, f"short line\n{line}"), (3, near), (4, "short line")]
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(
         spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got == {1: f"{line}\n{other}", 2: "short line", 3: "", 4: "short line"}
+    assert got == {1: f"{line}\n{other}", 2: "short line", 3: "", 4: ""}
     assert line_dedup.remove_repeated_lines(odd).count() == len(ODD)
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
@@ -167,6 +167,13 @@ def test_lines_that_differ_late_in_a_long_word_stay(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == dict(rows)
 
 
+def test_short_lines_and_text_without_spaces_take_part(spark):
+    chinese = "".join(chr(0x4E00 + 37 * i) for i in range(60))
+    rows = [(1, f"Share this article\n\n{chinese}"), (2, f"Share this article\n\n{chinese[:-1]}。\nown"), (3, "Share")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: rows[0][1], 2: "\nown", 3: "Share"}
+
+
 def test_shingles_begin_at_every_character():
     lines = ["abcdefghijk", "ab \t cd", "x", "one  two three"]
     found = line_dedup._shingles(lines)
