@@ -1,9 +1,10 @@
 """Secrets in texts, also below layers of encoding.
 
 A text is scanned for assignments of credentials, access keys and long hexadecimal
-strings.  Parts that look encoded (percent or Unicode escapes, base64, and gzip or zlib
-data inside base64) are unwrapped, and each new layer goes through the same steps until
-nothing is left to unwrap.  A layer that was seen before isn't unwrapped again.  What is
+strings.  What looks encoded is unwrapped: percent and Unicode escapes in the text as a
+whole, so that a keyword stays beside its value, and base64, also over several lines, with
+text or gzip or zlib data inside.  Each new layer goes through the same steps until nothing
+is left to unwrap.  A layer that was seen before isn't unwrapped again.  What is
 found in a layer is reported at the place in the original text that encodes it, with the
 kind's name after ``nested_``.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import base64
 import bisect
 import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -30,8 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-ESCAPED = re.compile(r"[^\s%\\]*(?:(?:%|\\x)[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})\S*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[^\w\n]*(?:\n|\Z))")
 COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
 PIECE, OVERLAP = 1 << 22, 1 << 12     # decompressed data is scanned in overlapping pieces
 
@@ -46,7 +48,7 @@ def scan(text: str) -> list[Span]:
     return found + [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def _unescape(text: str, offset: int) -> tuple[str, Place]:
+def _unescape(text: str) -> tuple[str, Place]:
     """A text without its escapes, and where its parts were."""
     out, new, old, size, last = [], [0], [0], 0, 0
     for m in ESCAPE.finditer(text):
@@ -58,7 +60,7 @@ def _unescape(text: str, offset: int) -> tuple[str, Place]:
 
     def place(start: int, end: int) -> tuple[int, int]:
         at = [bisect.bisect_right(new, x) - 1 for x in (start, end)]
-        return tuple(offset + old[i] + x - new[i] for i, x in zip(at, (start, end), strict=True))
+        return tuple(old[i] + x - new[i] for i, x in zip(at, (start, end), strict=True))
 
     return "".join([*out, text[last:]]), place
 
@@ -77,21 +79,64 @@ def _inflate(data: bytes) -> Iterator[str]:
         return
 
 
+def _wrapped(text: str, first: re.Match[str]) -> list[tuple[int, int]]:
+    """The places of the lines of base64 that begins with a match: lines of equal width, of
+    which the last may be shorter, and the first too if other text stands before it."""
+    lines, last, width = [first.span()], len(first[0]), len(first[0])
+    while last == width and text[lines[-1][1] - 1] != "=" and (more := NEXT_LINE.match(text, lines[-1][1])):
+        last = len(more[1])
+        if last > width:
+            if len(lines) > 1 or not text[text.rfind("\n", 0, first.start()) + 1:first.start()].strip():
+                break
+            width = last
+        lines.append(more.span(1))
+    return lines
+
+
+def _decoded(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, Place]]:
+    """What the base64 in these places holds; nothing if that is neither text nor compressed."""
+    body = "".join(text[a:b] for a, b in lines).rstrip("=")
+    body = body[:len(body) - (len(body) % 4 == 1)].replace("-", "+").replace("_", "/")
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    if COMPRESSED.match(data):
+        for piece in _inflate(data):
+            yield piece, lambda a, b: (lines[0][0], lines[-1][1])
+        return
+    try:
+        inner = data.decode("utf-8")
+    except UnicodeDecodeError:
+        return
+    before = list(itertools.accumulate((b - a for a, b in lines), initial=0))
+    size = range(len(data) + 1) if len(inner) == len(data) else list(itertools.accumulate(
+        (1 + (c > "\x7f") + (c > "\u07ff") + (c > "\uffff") for c in inner), initial=0))
+
+    def at(letter: int) -> int:
+        i = min(bisect.bisect_right(before, letter), len(lines)) - 1
+        return lines[i][0] + letter - before[i]
+
+    yield inner, lambda a, b: (at(size[a] * 4 // 3), at(-(-size[min(b, len(inner))] * 4 // 3) - 1) + 1)
+
+
 def layers(text: str) -> Iterator[tuple[str, Place]]:
     """The encoded parts of a text, unwrapped once."""
-    if "%" in text or "\\" in text:
-        for m in ESCAPED.finditer(text):
-            yield _unescape(m[0], m.start())
+    if ESCAPE.search(text):
+        yield _unescape(text)
+    done = 0
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        body = body[:len(body) - (len(body) % 4 == 1)].replace("-", "+").replace("_", "/")
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if COMPRESSED.match(data):
-            for piece in _inflate(data):
-                yield piece, lambda a, b, m=m: m.span()
-        elif data.isascii():
-            yield data.decode("ascii"), lambda a, b, m=m: (
-                m.start() + a * 4 // 3, min(m.end(), m.start() - (-b * 4 // 3)))
+        if m.start() < done:
+            continue
+        lines = _wrapped(text, m)
+        done = lines[-1][1]
+        # The last line may be a word that follows the data.  Lines that hold nothing
+        # together are unwrapped one by one.
+        for parts in ([lines], [lines[:-1], lines[-1:]], [[line] for line in lines]):
+            found = False
+            for part in parts:
+                for layer in _decoded(text, part) if part else ():
+                    found = True
+                    yield layer
+            if found or len(lines) == 1:
+                break
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:

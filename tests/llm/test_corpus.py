@@ -148,6 +148,26 @@ def test_secrets_in_layers(odd):
     assert secrets.scan_documents(odd).count() == len(ODD)
 
 
+def test_secrets_in_layers_of_other_letters_lines_and_escapes():
+    """The credentials are made up."""
+    def nested(text):
+        return [text[a:b] for _, a, b in secrets.find_secrets(text)[1]]
+
+    accents = base64.b64encode("é, ü: password = hunter2222 für é".encode()).decode()
+    assert nested(f"see {accents} there") == [accents[8 * 4 // 3:29 * 4 // 3 + 1]]
+
+    rng = random.Random(5)
+    long = f"{sentence(rng, 7)} token={'k' * 40} {sentence(rng, 9)}"
+    wrapped = base64.encodebytes(long.encode()).decode()
+    found = nested(f"key:\n{wrapped}Thanks")
+    assert len(found) == 1 and "\n" in found[0]
+    packed = base64.encodebytes(gzip.compress(f"{sentence(rng, 40)} token=abcdefgh1".encode())).decode()
+    assert nested(f"data\n{packed}end of it") == [packed.strip()]
+
+    escaped = "".join(f"\\u{ord(c):04x}" for c in "hunter2")
+    assert nested(f"my password: {escaped} is old") == [f"password: {escaped}"]
+
+
 def test_repeated_lines_go_once(spark, odd, empty):
     rng = random.Random(3)
     line, other = sentence(rng, 20), sentence(rng, 20)
