@@ -236,3 +236,20 @@ def test_benchmark_items_with_other_numbers(spark, odd, empty):
     assert got == {1: 1.0, 2: 1.0}
     assert contamination.find_contamination(odd, benchmark).count() == 0
     assert contamination.find_contamination(empty, benchmark).count() == 0
+
+
+ITEM = "If Ann buys 12 apples and Ann eats 5 of them how many apples does she have left today"
+
+
+def contained(spark, texts, item=ITEM):
+    found = contamination.find_contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                             spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    return {r["doc_id"]: (r["coverage"], r["consistency"]) for r in found.collect()}
+
+
+def test_each_place_of_a_benchmark_item_is_judged_alone(spark):
+    others = [ITEM.replace("Ann", name).replace("12", str(n)).replace("5", str(n - 9))
+              for n, name in enumerate(["Bob", "Eve", "Joe"], 31)]
+    twice = "Ann has 3 red apples and Bob has 4 red apples and Eve has 5 red apples so who has most"
+    assert contained(spark, [" so ".join([ITEM, *others])]) == {0: (1.0, 1.0)}
+    assert contained(spark, [f"first {twice} then"], twice) == {0: (1.0, 1.0)}
