@@ -253,3 +253,10 @@ def test_each_place_of_a_benchmark_item_is_judged_alone(spark):
     twice = "Ann has 3 red apples and Bob has 4 red apples and Eve has 5 red apples so who has most"
     assert contained(spark, [" so ".join([ITEM, *others])]) == {0: (1.0, 1.0)}
     assert contained(spark, [f"first {twice} then"], twice) == {0: (1.0, 1.0)}
+
+
+def test_benchmark_items_with_changed_words_and_capitals(spark):
+    texts = [ITEM.replace("many", "few"), ITEM.replace("Ann", "Mary Ann"), ITEM.lower(), ITEM.upper(),
+             ITEM.replace("eats", "quickly eats").replace("today", "now"),
+             "If Ann buys a car and Bob sells 5 of them how come nobody does the dishes today"]
+    assert set(contained(spark, texts)) == {0, 1, 2, 3, 4}
