@@ -4,16 +4,17 @@ Patterns find the protected entities: e-mail addresses, IP addresses, card numbe
 phone numbers.  Masking them isn't enough if the words around them name the same person.
 How much a word tells about an entity is estimated from the whole corpus: the pointwise
 mutual information of the two, as a share of the information that the entity itself
-carries.  Words near an entity that disclose ``threshold`` of it or more, in at least
-``support`` different texts, are reported too, as kind ``term``.
+carries.  Words that disclose ``threshold`` of an entity or more, and share at least
+``support`` different texts with it, are reported wherever they occur, as kind ``term``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from epiflow.llm.common import read_table, running_totals, write_and_read
+from epiflow.llm.common import bounded, read_table, running_totals, write_and_read
 
 # A match may start where the last one ended or where no earlier start is possible.
 # That, and quantifiers that never give back, keep long runs of characters linear.
@@ -25,7 +26,6 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 WORD = r"[\p{L}\p{M}]{4,}+"
-NEAR = 80                        # characters on either side of an entity
 SPAN = "array<struct<kind:string,start:bigint,stop:bigint>>"
 
 
@@ -77,39 +77,58 @@ def add_entities(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def _terms() -> Column:
+    """The distinct words of a text in lower case, without those inside e-mail addresses; the
+    other entities have no letters."""
+    text = F.coalesce("text", F.lit(""))
+    plain = F.when(F.size("email") > 0, F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), F.lower))
+
+
 def disclosing_terms(entities: DataFrame, *, threshold: float = 0.9, support: int = 3) -> DataFrame:
-    """Places of words that disclose a nearby entity: ``id``, ``hash``, ``start``, ``stop``.
+    """All places of words that disclose an entity: ``id``, ``hash`` and ``term``, an array of
+    ``start`` and ``stop`` in order.
 
     ``entities`` holds all texts with the columns of ``add_entities`` and with ``id``
     and ``hash`` of each row.  Copies of a text count once for ``support``.
     """
-    every = F.concat(*map(_entities, PATTERNS))
-    text = F.coalesce("text", F.lit(""))
-    found = (entities.where(" OR ".join(f"size({k}) > 0" for k in PATTERNS))
-             .select("id", "hash", text.alias("text"), F.explode(every).alias("e")))
-    begin = F.greatest(F.col("e.start") - NEAR, F.lit(0)).cast("int")
-    sides = F.array(
-        F.struct(begin.alias("at"), F.substring("text", begin + 1, F.col("e.start").cast("int") - begin).alias("part")),
-        F.struct(F.col("e.stop").cast("int").alias("at"),
-                 F.substring("text", F.col("e.stop").cast("int") + 1, F.lit(NEAR)).alias("part")))
-    near = write_and_read(
-        found.select("id", "hash", "e.entity", F.explode(sides).alias("side"))
-        .select("id", "hash", "entity", "side.at", F.explode(located(F.col("side.part"), WORD)).alias("m"))
-        .select("id", "hash", "entity", F.lower("m.value").alias("term"), (F.col("at") + F.col("m.start")).alias("start"),
-                (F.col("at") + F.col("m.stop")).alias("stop")), "near-entities")
-
-    total = entities.count()
-    with_entity = near.select("entity", "id", "hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = (near.groupBy("entity", "term", "hash").agg(F.count_distinct("id").alias("n"))
-                .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("texts"))
+    total = float(max(entities.count(), 1))
+    every = F.array_distinct(F.transform(F.concat(*map(_entities, PATTERNS)), lambda e: e["entity"]))
+    holders = entities.where(" OR ".join(f"size({k}) > 0" for k in PATTERNS))
+    # Equal texts have equal entities and words, so each text counts with its number of rows.
+    texts = holders.groupBy("hash").agg(F.count_distinct("id").alias("rows"))
+    found = holders.select("hash", F.explode(every).alias("entity")).distinct()
+    with_entity = write_and_read(
+        found.join(texts, "hash").groupBy("entity").agg(F.sum("rows").alias("n_entity"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= support) & (F.col("n_entity") < total)).drop("texts"), "frequent-entities")
+    # A word in more texts than this can't disclose enough of any entity.
+    most = with_entity.agg(F.max(F.col("n_entity") * F.pow(total / F.col("n_entity"), F.lit(1 - threshold)))).first()[0] or 0
+    with_term = write_and_read(
+        entities.select(F.explode(_terms()).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+        .where(F.col("n_term").between(support, most * (1 + 1e-9))), "rare-terms")
+
+    kept = write_and_read(found.join(bounded(with_entity.select("entity")), "entity").join(texts, "hash"), "entity-texts")
+    words = (holders.join(bounded(kept.select("hash").distinct()), "hash", "left_semi").dropDuplicates(["hash"])
+             .select("hash", F.explode(_terms()).alias("term")).join(bounded(with_term.select("term")), "term", "left_semi"))
+    together = (words.join(kept, "hash").groupBy("entity", "term").agg(F.sum("rows").alias("n_both"), F.count("*").alias("texts"))
                 .where(F.col("texts") >= support))
-    with_term = (entities.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(text), F.lit(WORD), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")))
-    information = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * F.lit(float(max(total, 1))) / (F.col("n_entity") * F.col("n_term")))
-    strong = (together.join(with_term, "term").join(with_entity, "entity")
-              .where((information > 0) & (shared >= threshold * information)).select("entity", "term"))
-    return near.join(strong, ["entity", "term"]).select("id", "hash", "start", "stop").distinct()
+    information = F.log(F.lit(total) / F.col("n_entity"))
+    shared = F.log(F.col("n_both") * F.lit(total) / (F.col("n_entity") * F.col("n_term")))
+    strong = write_and_read(together.join(with_term, "term").join(with_entity, "entity")
+                            .where(shared >= threshold * information).select("term").distinct(), "disclosing-terms")
+
+    held = write_and_read(entities.select("id", "hash", F.explode(_terms()).alias("term")).join(bounded(strong), "term")
+                          .distinct(), "texts-with-terms")
+    # Long texts have thousands of words, so their places are summed up over rows.
+    text = F.coalesce("text", F.lit(""))
+    pieces = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
+    stop = F.sum(F.length("piece.gap") + F.length("piece.word")).over(W.partitionBy("id", "hash").orderBy("at"))
+    return (entities.select("id", "hash", "text").join(bounded(held.select("id", "hash").distinct()), ["id", "hash"], "left_semi")
+            .dropDuplicates(["id", "hash"]).select("id", "hash", F.posexplode(pieces).alias("at", "piece"))
+            .where("piece.word IS NOT NULL")
+            .select("id", "hash", F.lower("piece.word").alias("term"), F.length("piece.word").alias("size"), stop.alias("stop"))
+            .join(held, ["id", "hash", "term"]).groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct(
+                (F.col("stop") - F.col("size")).alias("start"), "stop"))).alias("term")))
 
 
 def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, support: int = 3) -> DataFrame:
@@ -121,9 +140,9 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, support: int
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
     entities = write_and_read(add_entities(keyed), "entities")
-    terms = (disclosing_terms(entities, threshold=threshold, support=support)
-             .groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("term")))
-    term = F.coalesce("term", F.array().cast("array<struct<start:bigint,stop:bigint>>"))
+    terms = disclosing_terms(entities, threshold=threshold, support=support)
+    apart = lambda m: ~F.exists("email", lambda e: (e["start"] < m["stop"]) & (m["start"] < e["stop"]))
+    term = F.filter(F.coalesce("term", F.array().cast("array<struct<start:bigint,stop:bigint>>")), apart)
     every = F.concat(*[_labelled(term if kind == "term" else kind, kind) for kind in KINDS])
     return entities.join(terms, ["id", "hash"], "left").select("doc_id", "text", every.cast(SPAN).alias("spans"))
 

@@ -124,6 +124,18 @@ def test_personal_data_and_disclosing_terms(spark, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_disclosing_terms_are_found_anywhere(spark):
+    """The name and the address are made up."""
+    filler = [" ".join(f"{'abcdefghij'[i]}{'abcdefghij'[j]}word" for j in range(10)) * 3 for i in range(6)]
+    rows = [(i, f"Zanzibar {filler[i]} write to ann@mail.example.com") for i in range(5)]
+    rows += [(5, "Only zanzibar here")] + [(i, f"plain words number {i}") for i in range(6, 90)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    terms = {r["doc_id"]: [r["text"][s["start"]:s["stop"]].lower() for s in r["spans"] if s["kind"] == "term"]
+             for r in found.collect()}
+    assert all("zanzibar" in terms[i] for i in range(6))
+    assert not any("example" in t or "plain" in t for t in terms.values())
+
+
 def test_mixture_meets_budget_and_limits(spark, odd, empty):
     rows = [(i, "w " * 10, "big" if i % 10 else "small", 0) for i in range(2000)]
     drawn = mixing.mix_sources(spark.createDataFrame(rows, DOCS), entropy=1.0, max_repeats=3.0).cache()
