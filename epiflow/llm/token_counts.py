@@ -71,12 +71,11 @@ def encoded_lengths(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
 
 
 @functools.cache
-def recent_letters() -> regex.Pattern:
+def recent_letters() -> frozenset[str]:
     """Letters and digits that Unicode gained lately.  Libraries disagree whether they are
     letters, and so about the pre-tokens around them."""
     recent = (chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn")
-    found = regex.findall(r"[\p{L}\p{N}]", "".join(recent))
-    return regex.compile(f"[{''.join(found)}]" if found else r"(?!)")
+    return frozenset(regex.findall(r"[\p{L}\p{N}]", "".join(recent)))
 
 
 class TokenCounter:
@@ -97,7 +96,7 @@ class TokenCounter:
             yield part
 
     def __call__(self, text: str) -> int:
-        if any(t in text for t in self.added) or not (text.isascii() or recent_letters().search(text) is None):
+        if any(t in text for t in self.added) or not (text.isascii() or recent_letters().isdisjoint(text)):
             return encoded_lengths(self.tokenizer, [text])[0]
         total, seen = 0, self.seen
         for part in self.pre_tokens(text):
