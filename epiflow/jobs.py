@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.plans import (
-    analyses, approx, cleaning, cohorts, curves, incremental, indicators, merge, models,
-    publish, quality, views,
+    alerts, analyses, approx, cleaning, cohorts, csv_zone, curves, history, incremental, indicators,
+    merge, models, nowcast, outcomes, places, publish, quality, views,
 )
 from epiflow.session import new_run_id, zone_root
 from epiflow.sources import feed, files, tables
@@ -45,8 +45,7 @@ def zone_path(spark: SparkSession, *parts: str) -> str:
 # ----------------------------------------------------------- cleaning
 
 def _publish_clean(spark, finished, read_audit, name: str) -> DataFrame:
-    out = zone_path(spark, "trusted", name)
-    finished.write.mode("overwrite").parquet(out)
+    out = files.write_snapshot(finished, zone_root(spark), "trusted", name)
     audit = read_audit()
     (spark.createDataFrame(cleaning.audit_rows(audit), cleaning.AUDIT_SCHEMA)
      .coalesce(1).write.mode("overwrite").parquet(zone_path(spark, "audits", name)))
@@ -278,8 +277,33 @@ def stratified_case_sample(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.stratified_case_sample(tables.case_reports(spark, root))
 
 
+# --------------------------------------------- outcomes, nowcast and alerts
+
+def outcome_probability_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.outcome_probability_by_age_band(tables.case_reports(spark, root))
+
+
+def late_report_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return nowcast.late_report_nowcast(tables.case_reports(spark, root))
+
+
+def outbreak_alerts_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.outbreak_alerts_by_municipality(tables.case_reports(spark, root))
+
+
+def official_case_places(spark: SparkSession, root: str) -> DataFrame:
+    return places.official_case_places(tables.case_reports(spark, root), tables.population(spark, root))
+
+
 # ----------------------------------------------------------- SQL surface
 
+def sql_over_csv_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Saves the trusted tables as CSV, answers the analyses in SQL over the
+    files and compares the answers with those of the typed tables."""
+    return csv_zone.sql_over_csv_zone(spark, trusted_cases(spark, root), trusted_indicators(spark, root),
+                                      zone_root(spark))
+
+
 def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
     """Registers the trusted tables, intermediate steps and nine analyses
     as views; returns the view catalogue."""
@@ -356,6 +380,13 @@ def merge_feed_into_cases(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def case_state_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Adds the landed cases and feed records to the history ``table`` (a new
+    one where none is given); returns every state of every case."""
+    return history.case_state_history(spark, tables.case_reports(spark, root), tables.feed_records(spark, root),
+                                      table or zone_path(spark, "history", new_run_id()))
+
+
 # ------------------------------------------------------------ publishing
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:

@@ -37,8 +37,12 @@ INDICATOR_DATES = ["fecha_reporte"]
 def case_columns(raw: DataFrame) -> DataFrame:
     """Current versions with the trusted column set and names, values still
     raw text: the input of repeat removal."""
-    current = latest_rows(raw, key="id_de_caso", order="ingested_at")
-    df = normalize_headers(current)
+    return trusted_columns(latest_rows(raw, key="id_de_caso", order="ingested_at"))
+
+
+def trusted_columns(records: DataFrame) -> DataFrame:
+    """Case records with the trusted column set and names, whatever the order of their columns."""
+    df = normalize_headers(records)
     df = drop_columns(df, CASE_DROP + ["ingested_at"])
     df = apply_names(df, RENAMES)
     return df.select(*CASE_COLUMNS)

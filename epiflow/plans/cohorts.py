@@ -112,7 +112,7 @@ def stratified_case_sample(raw_cases: DataFrame, fraction: float = 0.01,
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-_CURRENT = """current_cases AS (
+CURRENT_CASES_SQL = """current_cases AS (
   SELECT DISTINCT * FROM case_reports
   QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY id_de_caso)
 ), banded AS (
@@ -123,14 +123,14 @@ _CURRENT = """current_cases AS (
   FROM current_cases
 )"""
 
-CASE_FATALITY_BY_AGE_BAND_SQL = f"""WITH {_CURRENT}
+CASE_FATALITY_BY_AGE_BAND_SQL = f"""WITH {CURRENT_CASES_SQL}
 SELECT age_band, count(*) AS cases,
        count(*) FILTER (WHERE {duckdb_parse_date('fecha_muerte')} IS NOT NULL) AS deaths,
        (count(*) FILTER (WHERE {duckdb_parse_date('fecha_muerte')} IS NOT NULL))::DOUBLE
          / count(*) * 100 AS fatality_pct
 FROM banded GROUP BY ALL ORDER BY age_band NULLS FIRST"""
 
-HOSPITALIZATION_SHARE_BY_AGE_BAND_SQL = f"""WITH {_CURRENT}
+HOSPITALIZATION_SHARE_BY_AGE_BAND_SQL = f"""WITH {CURRENT_CASES_SQL}
 SELECT age_band, count(*) AS cases,
        count(*) FILTER (WHERE ubicacion = 'Hospital') AS hospital,
        count(*) FILTER (WHERE ubicacion = 'Hospital UCI') AS icu,

@@ -86,11 +86,28 @@ RESULT_VIEWS = {
 
 SQL_ANALYSES = list(RESULT_VIEWS)
 
+# The three analyses that also need the indicators.
+JOINED_VIEWS = {
+    "transmision_vacunacion": f"""
+        SELECT tasa_transmision, avg(personas_vacunadas) AS promedio_vacunados, count(*) AS total_registros
+        FROM {CASES_VIEW} JOIN {INDICATORS_VIEW} USING (fecha_reporte)
+        GROUP BY tasa_transmision ORDER BY tasa_transmision""",
+    "medidas_control": f"""
+        SELECT medidas_control, count_if(recuperado = 'Recuperado') AS total_recuperados, count(*) AS total_casos,
+               count_if(recuperado = 'Recuperado') / count(*) * 100.0D AS porcentaje_recuperados
+        FROM {CASES_VIEW} JOIN {INDICATORS_VIEW} USING (fecha_reporte)
+        GROUP BY medidas_control ORDER BY medidas_control""",
+    "edad_ocupacion_uci": f"""
+        SELECT fecha_reporte, avg(edad) AS edad_promedio, avg(ocupacion_uci) AS ocupacion_uci_promedio
+        FROM {CASES_VIEW} JOIN {INDICATORS_VIEW} USING (fecha_reporte)
+        GROUP BY fecha_reporte ORDER BY fecha_reporte""",
+}
+
 
 def register_views(spark: SparkSession, cases: DataFrame,
                    indicators: DataFrame | None = None) -> list[tuple[str, str]]:
     """Registers (or replaces) the trusted tables, the intermediate views and
-    the nine result views; returns (view name, kind) pairs in order."""
+    the result views, twelve with indicators and nine without; returns (view name, kind) pairs in order."""
     registered = []
     cases.createOrReplaceTempView(CASES_VIEW)
     registered.append((CASES_VIEW, "table"))
@@ -100,7 +117,8 @@ def register_views(spark: SparkSession, cases: DataFrame,
     for name, text in INTERMEDIATE_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
         registered.append((name, "intermediate"))
-    for name, text in RESULT_VIEWS.items():
+    joined = JOINED_VIEWS if indicators is not None else {}
+    for name, text in {**RESULT_VIEWS, **joined}.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
         registered.append((name, "result"))
     return registered

@@ -14,8 +14,10 @@ import math
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,19 +105,21 @@ class FeedPage(InputPartition):
 
 def fetch_page(url: str, token: str | None, retries: int = 3, timeout: float = 60.0) -> list:
     """GETs one page of JSON records; the page after the last record is
-    an empty list, and anything else than a list is an error.  Network errors are retried with exponential back-off."""
+    an empty list, and anything else than a list is an error, as is a page that
+    doesn't exist.  Other network errors are retried with exponential back-off."""
     request = urllib.request.Request(url)
     if token:
         request.add_header("X-App-Token", token)
     for attempt in range(retries + 1):
         try:
             with urllib.request.urlopen(request, timeout=timeout) as response:
-                data = json.loads(response.read().decode("utf-8") or "[]")
+                data = json.loads(response.read().decode("utf-8"))
             if not isinstance(data, list):
                 raise ValueError(f"{url} returned no list of records: {str(data)[:200]}")
             return data
-        except urllib.error.URLError:
-            if attempt == retries:
+        except urllib.error.URLError as error:
+            absent = getattr(error, "code", None) in (404, 410) or isinstance(error.reason, FileNotFoundError)
+            if absent or attempt == retries:
                 raise
             time.sleep(2 ** attempt)
     return []
@@ -184,6 +188,45 @@ def read_feed(spark: SparkSession, location: str, dataset: str, limit: int,
     return reader.load()
 
 
+# ------------------------------------------------------ whole-feed fetches
+
+COUNT_URL = "https://{domain}/resource/{dataset}.json?$select=count(*)"
+
+
+def feed_pages(spark: SparkSession, domain: str, dataset: str, page_size: int = 1000, app_token: str | None = None,
+               url: str = DEFAULT_URL, count_url: str = COUNT_URL) -> DataFrame:
+    """The pages of a whole dataset: ``page_no``, ``url`` and ``records``, how many it must hold.
+    The feed is asked how many records it has."""
+    answer = fetch_page(count_url.format(domain=domain, dataset=dataset), app_token)
+    total = int(next(iter(answer[0].values())))
+    first = F.col("id") * page_size
+    size = F.least(F.lit(page_size).cast("long"), F.lit(total) - first)
+    before, after = url.format(domain=domain, dataset=dataset, limit="{limit}", offset="{offset}").split("{limit}")
+    address = F.concat(F.lit(before), size.cast("string"),
+                       F.replace(F.lit(after), F.lit("{offset}"), first.cast("string")))
+    return spark.range(math.ceil(total / page_size)).select((F.col("id") + 1).alias("page_no"), address.alias("url"),
+                                                            size.alias("records"))
+
+
+def fetch_pages(pages: DataFrame, app_token: str | None = None, tasks: int = 64) -> DataFrame:
+    """The records of all ``pages`` (``page_no``, ``url``, ``records``) as ``feed_records`` rows.
+
+    Pages are fetched on the executors.  A page that is missing, is no list or holds another
+    number of records than ``records`` (where that isn't null) fails the job.
+    """
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for page_no, url, expected in batch[["page_no", "url", "records"]].itertuples(index=False):
+                records = fetch_page(url, app_token)
+                if not pd.isna(expected) and len(records) != expected:
+                    raise ValueError(f"{url} holds {len(records)} records instead of {int(expected)}")
+                if records:
+                    yield pd.DataFrame({"page_no": page_no, "row_in_page": range(len(records)),
+                                        "fetched_at": datetime.now(timezone.utc), "body": [json.dumps(r) for r in records]})
+
+    return pages.repartition(tasks).mapInPandas(rows, FEED_RECORD)
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 def _duckdb_feed_columns() -> str:

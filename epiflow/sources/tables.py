@@ -1,7 +1,7 @@
 """Readers for the landed raw tables.
 
 A landing root holds one Parquet table (file or folder) per source:
-``case_reports``, ``feed_records`` and ``indicators``.  Parquet keeps the
+``case_reports``, ``feed_records``, ``indicators`` and ``population``.  Parquet keeps the
 scan vectorized and lets Spark push filters and column selections into it.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CASE_REPORTS = "case_reports"
 FEED_RECORDS = "feed_records"
 INDICATORS = "indicators"
+POPULATION = "population"
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,6 +38,11 @@ def indicators(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, INDICATORS)
 
 
+def population(spark: SparkSession, root: str) -> DataFrame:
+    """Inhabitants per municipality and year, with official names."""
+    return read_table(spark, root, POPULATION)
+
+
 def stream_path(root: str, name: str) -> str:
     """Where a stream finds the landing table ``name``.  Streams read a single file only by
     a pattern, so the path is one; it also matches a folder of part files."""
