@@ -180,6 +180,31 @@ def test_secrets_in_layers_of_other_letters_lines_and_escapes():
     assert nested(f"my password: {escaped} is old") == [f"password: {escaped}"]
 
 
+def test_secrets_below_many_escapes_and_after_separators(monkeypatch):
+    """The credentials are made up."""
+    def nested(text):
+        return [text[a:b] for _, a, b in secrets.find_secrets(text)[1]]
+
+    deep = "token%" + "25" * 3000 + "3Dabcdefgh1"
+    assert nested(f"{deep} {deep}") == [deep, deep]
+    mixed = "token%" + "5Cx25" * 3000 + "3Dabcdefgh1"
+    assert nested(mixed) == [mixed]
+    assert nested("%" * 5000 + "25" * 5000 + "\\u005c" * 3000) == []
+    hidden = base64.b64encode(b"password = hunter2222 and so on").decode()
+    for before in ("path/", "key-", "id_", "a/b/c-", "x+"):
+        for after in ("", " .", "/rest"):
+            assert [x in hidden and len(x) > 20 for x in nested(before + hidden + after)] == [True], (before, after)
+        packed = base64.b64encode(gzip.compress(b"password = hunter2222")).decode()
+        assert len(nested(before + packed)) == 1
+    # A layer that crosses the border between two pieces of decompressed data.
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "OVERLAP", 50)
+    for size in (100, 600, 900, 990):
+        inner = base64.b64encode(b"x" * 900 + b" password = hunter2222 " + b"y" * 900).decode()
+        text = base64.b64encode(gzip.compress(("z. " * (size // 3) + inner + " .").encode())).decode()
+        assert nested(text) == [text]
+
+
 def test_repeated_lines_go_once(spark, odd, empty):
     rng = random.Random(3)
     line, other = sentence(rng, 20), sentence(rng, 20)
