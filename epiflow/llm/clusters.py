@@ -1,10 +1,10 @@
 """Groups of linked nodes from buckets of candidates, without all pairs of a bucket.
 
-``link_buckets`` compares the members of a bucket with one of them, its pivot.  Members
-that are linked, directly or through others, needn't be compared again, so a bucket of near
-copies is settled after one round.  Where members of different groups are left, the next
-round takes more pivots; a bucket is finished when one group is left or every pair of
-different groups was compared.  No link between groups is lost.
+``link_buckets`` first compares the members of a bucket with one of them.  Members that are
+linked, directly or through others, needn't be compared again, so a bucket of near copies is
+settled by this.  Where different groups are left, tasks search the buckets for close pairs by
+their sketches: first as many as connect the groups, then all that are left between groups.  No
+link between groups is lost.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from epiflow.llm.common import write_and_read
+from epiflow.llm.sketches import close_pairs, likely_pairs
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
@@ -60,36 +61,33 @@ def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return write_and_read(moved.unionByName(tops.join(groups, "node", "left_anti")), "groups")
 
 
-def link_buckets(buckets: DataFrame, linked: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
+def open_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (``key``, ``node``, ``group``) of keys with several groups, with ``total``, the
+    members of the key, and ``first``, its smallest node."""
+    several = members.groupBy("key").agg(
+        F.count("*").alias("total"), F.min("node").alias("first"), F.min("group").alias("low"),
+        F.max("group").alias("high")).where("low < high").select("key", "total", "first")
+    return members.join(several, "key")
+
+
+def link_buckets(buckets: DataFrame, sketches: DataFrame, threshold: float,
+                 linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``group`` of all nodes that have a link.
 
-    ``buckets`` has rows ``key``, ``node``; ``linked`` gets distinct pairs ``a`` < ``b`` and
-    returns those that are linked.
+    ``buckets`` has rows ``key``, ``node``; ``sketches`` has ``node``, ``n`` and ``sketch`` for each of
+    their nodes (see ``sketches``); ``linked`` gets distinct pairs ``a`` < ``b`` and returns those
+    that reach the Jaccard ``threshold``.
     """
-    groups, tried, rounds = None, None, 0
-    members = buckets.withColumn("group", F.col("node"))
-    while True:
-        open_ = (members.groupBy("key").agg(
-            F.count("*").alias("n"), F.min("node").alias("first"), F.min("group").alias("low"),
-            F.max("group").alias("high")).where("low < high").select("key", "n", "first"))
-        members = write_and_read(members.join(open_, "key"), "buckets")
-        if members.isEmpty():
-            return groups if groups is not None else buckets.select("node", F.col("node").alias("group")).limit(0)
-        # A node that is a pivot in one bucket tends to be one in others, which keeps the pairs few.
-        place = F.pmod(F.xxhash64("node", F.lit(rounds)), F.lit(1 << 30)) / float(1 << 30)
-        chosen = (F.col("node") == F.col("first")) | ((place * F.col("n") < pivots) if rounds else F.lit(False))
-        first = members.where(chosen).select("key", F.col("node").alias("pivot"), F.col("group").alias("its"))
-        pairs = members.join(first, "key").where(F.col("group") != F.col("its")).select(
-            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = write_and_read(pairs, "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        new = write_and_read(linked(pairs).select("a", "b"), "linked")
-        if groups is None:
-            groups = connected_groups(new)
-        elif not new.isEmpty():
+    members = write_and_read(open_buckets(buckets.withColumn("group", F.col("node"))), "buckets")
+    pairs = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = write_and_read(likely_pairs(pairs, sketches, threshold), "pairs")
+    groups = connected_groups(write_and_read(linked(pairs), "linked"))
+    for every in (False, True):
+        grouped = members.select("key", "node").join(groups, "node", "left") \
+                         .select("key", "node", F.coalesce("group", "node").alias("group"))
+        members = write_and_read(open_buckets(grouped), "buckets")
+        pairs = close_pairs(members.join(sketches, "node"), threshold, every=every)
+        new = write_and_read(linked(write_and_read(pairs, "pairs")), "linked")
+        if not new.isEmpty():
             groups = join_groups(groups, new)
-        members = members.where(~chosen).select("key", "node").join(groups, "node", "left").select(
-            "key", "node", F.coalesce("group", "node").alias("group"))
-        rounds, pivots = rounds + 1, pivots * 8
+    return groups

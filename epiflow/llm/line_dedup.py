@@ -86,15 +86,42 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, lis
                 yield batch["node"][a:b], batch["line"][a:b].to_pylist()
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``node`` and eight ``keys`` for each row of ``lines`` (``node``, ``line``)."""
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """The ``bit_sketch`` of each line, for all lines with sketches of one length together."""
+    line, hashes = (shingles >> np.uint64(32)).astype(np.int64), (shingles & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(4 * sizes)).astype(np.int64))
+    out, place = [b""] * len(sizes), np.zeros(len(sizes), np.int64)
+    for length in np.unique(bits):
+        rows, mine = np.flatnonzero(bits == length), bits[line] == length
+        place[rows] = np.arange(len(rows))
+        odd = np.bincount(place[line[mine]] * length + (hashes[mine] & (length - 1)), minlength=len(rows) * length) & 1
+        packed = np.packbits(odd.astype(bool), bitorder="little").reshape(len(rows), -1)
+        for row, sketch in zip(rows.tolist(), packed, strict=True):
+            out[row] = sketch.tobytes()
+    return out
+
+
+def describe_lines(lines: DataFrame) -> DataFrame:
+    """``node``, ``n`` (distinct shingles), ``sketch`` and eight band ``keys`` of ``lines`` (``node``, ``line``).
+    A task describes equal lines once."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, texts in _portions(batches):
-            keys = _band_keys(_shingles(texts), len(texts))
-            offsets = np.arange(len(texts) + 1, dtype=np.int32) * BANDS
-            yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(offsets, keys)], ["node", "keys"])
-
-    return lines.mapInArrow(rows, "node bigint, keys array<bigint>")
+        seen: set[int] = set()
+        for batch in batches:
+            nodes = batch["node"].to_pylist()
+            new = {node: i for i, node in enumerate(nodes) if node not in seen}
+            if len(seen) > 1_000_000:
+                seen.clear()
+            seen.update(new)
+            for some, texts in _portions([batch.take(pa.array(new.values(), pa.int32()))]):
+                found = _shingles(texts)
+                edges = np.searchsorted(found, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
+                sizes, keys = np.diff(edges), _band_keys(found, len(texts))
+                offsets = np.arange(len(texts) + 1, dtype=np.int32) * BANDS
+                yield pa.RecordBatch.from_arrays(
+                    [some, pa.array(sizes, pa.int32()), pa.array(_sketches(found, sizes), pa.binary()),
+                     pa.ListArray.from_arrays(offsets, keys)], ["node", "n", "sketch", "keys"])
+
+    return lines.mapInArrow(rows, "node bigint, n int, sketch binary, keys array<bigint>")
 
 
 def shingle_sets(lines: DataFrame) -> DataFrame:
@@ -123,25 +150,22 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
     lines = (docs.select(*own, F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))).where("line <> ''"))
     node = F.xxhash64("line").alias("node")
-    # Repeats of a line are reduced in each task, before the shuffle.
-    keys = band_keys(lines.select(node, "line")).select(F.explode("keys").alias("key"), "node").distinct()
-    buckets = write_and_read(shared_keys(keys), "shared-bands")
-    sets = write_and_read(shingle_sets(
-        lines.select(node, "line").join(bounded(buckets.select("node").distinct()), "node", "left_semi")
-        .groupBy("node").agg(F.first("line").alias("line"))), "line-shingles")
-
-    sizes = sets.select("node", F.size("set").alias("n"))
+    described = write_and_read(describe_lines(lines.select(node, "line")), "lines")
+    buckets = write_and_read(shared_keys(described.select(F.explode("keys").alias("key"), "node").distinct()), "shared-bands")
+    sketches = write_and_read(described.drop("keys").join(bounded(buckets.select("node").distinct()), "node", "left_semi")
+                              .dropDuplicates(["node"]), "line-sketches")
 
     def linked(pairs: DataFrame) -> DataFrame:
+        # The lines themselves are read for these pairs only.
+        nodes = bounded(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        sets = write_and_read(shingle_sets(lines.select(node, "line").join(nodes, "node", "left_semi")
+                                           .groupBy("node").agg(F.first("line").alias("line"))), "line-shingles")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        # Sizes rule out most pairs before whole sets are shipped.
-        pairs = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-                 .where(F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b")).select("a", "b"))
         return (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b")
                 .where(both * (1 + threshold) >= threshold * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
 
-    groups = link_buckets(buckets, linked)
+    groups = link_buckets(buckets, sketches, threshold, linked)
     places = lines.select(node, "id", "hash", "at").join(groups, "node", "left") \
                   .select(F.coalesce("group", "node").alias("group"), "id", "hash", "at")
     places = write_and_read(places, "line-places")

@@ -8,9 +8,8 @@ hashes sketches each block.  One n-gram changes one block, so the number of diff
 is at most the number of different n-grams, and two similar sets must agree in some block.
 Sets that share a block sketch are candidates.
 
-Each set also has a sketch with four bits or more for each n-gram, where an n-gram flips one
-bit.  The Hamming distance of two such sketches is at most the number of different n-grams,
-so it rules out most candidates.  The exact similarity decides about the rest.
+Each set also has a sketch with four bits or more for each n-gram (see ``sketches``), which rules
+out most candidates.  The exact similarity decides about the rest.
 
 Blocks with fewer than two n-grams say little and aren't joined.  The bands have blocks to
 spare for them.  Sets with more such blocks than that are rare, mostly tiny ones; they are
@@ -34,6 +33,7 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.clusters import link_buckets, shared_keys
 from epiflow.llm.common import bounded, read_table, sorted_distinct, write_and_read
+from epiflow.llm.sketches import bit_sketch
 
 BAND = 1.5                       # the largest set of a band over the smallest
 BLOCKS = 48                      # of a band that are joined
@@ -107,21 +107,6 @@ def sketch_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     return sorted_distinct(np.concatenate(keys)).astype(np.int64)
 
 
-def bit_sketch(shingles: np.ndarray) -> bytes:
-    """The parities of the n-grams over a power of two of bits."""
-    bits = 1 << max(6, (4 * len(shingles) - 1).bit_length())
-    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
-
-
-def least_difference(a: bytes, b: bytes) -> int:
-    """A lower bound of the number of n-grams that only one of two sets has."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    short = min(len(x), len(y))
-    folded = [np.bitwise_xor.reduce(s.reshape(-1, short), axis=0) for s in (x, y)]
-    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
-
-
 def _describe(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """``id``, ``node`` (null without words), ``n_shingles``, ``sketch`` and ``keys``.  A
     task gives the keys of equal sets once, so copies don't crowd the join."""
@@ -138,7 +123,8 @@ def _describe(docs: DataFrame, size: int, threshold: float) -> DataFrame:
             if len(seen) > 1_000_000:
                 seen.clear()
             frame = pd.DataFrame(out, columns=["id", "node", "n_shingles", "sketch", "keys"])
-            yield frame.astype({"node": "Int64"})
+            # Nulls among whole numbers would otherwise turn all of them into rounded floats.
+            yield frame.assign(node=pd.array([row[1] for row in out], dtype="Int64"))
 
     return docs.mapInPandas(rows, "id bigint, node bigint, n_shingles bigint, sketch binary, keys array<bigint>")
 
@@ -179,34 +165,20 @@ def near_duplicate_groups(docs: DataFrame, *, size: int = 5, threshold: float =
         .groupBy("node").agg(F.min_by(F.struct("id", "n_shingles", "sketch"), "id").alias("of"))
         .select("node", "of.*"), "sketches")
 
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
-        most = (1 - threshold) / (1 + threshold) * sizes + 1e-9
-        return pd.Series([least_difference(x, y) for x, y in zip(a, b, strict=True)], dtype="int64") <= most
-
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([_similar(x, y, threshold) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        for side in ("b", "a"):
-            pairs = pairs.join(table.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}")
-                                              for c in table.columns]), side)
-        return pairs
-
     def linked(pairs: DataFrame) -> DataFrame:
-        near = with_both(pairs, one.select("node", "n_shingles", "sketch")).where(
-            close("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
-        near = write_and_read(near.select("a", "b"), "close-pairs")
-        if near.isEmpty():
-            return near
         # The full sets are made for these pairs only, each once.
-        nodes = one.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+        nodes = one.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
         needed = texts.join(bounded(nodes.select("id").distinct()), "id", "left_semi").select("text")
         sets = write_and_read(_sets(needed, size).dropDuplicates(["node"]), "shingle-sets")
-        return with_both(near, sets).where(similar("set_a", "set_b")).select("a", "b")
+        for side in ("b", "a"):
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
+        return pairs.where(similar("set_a", "set_b")).select("a", "b")
 
-    groups = link_buckets(buckets, linked)
+    groups = link_buckets(buckets, one.select("node", F.col("n_shingles").alias("n"), "sketch"), threshold, linked)
     grouped = rows.select("id", "node", "n_shingles").join(groups, "node", "left") \
                   .withColumn("group", F.coalesce("group", "node"))
     lowest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("lowest"))

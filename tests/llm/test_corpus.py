@@ -9,11 +9,12 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epiflow.llm import (archive, contamination, fingerprints, line_dedup, mixing, near_duplicates, personal_data,
-                         quality, secrets, url_filters)
+                         quality, secrets, sketches, url_filters)
 
 DOCS = "doc_id bigint, text string, source string, n bigint"
 ODD = [(1, None, None, 1), (2, "", "a", 1), (3, " \n\t ", "a", None), (None, "one two", None, 2),
@@ -248,19 +249,42 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
             for _ in range(edits):
                 copy[rng.randrange(words)] = sentence(rng, 1)
             texts.append(" ".join(copy))
-    make = near_duplicates.Shingles(5)
-    sets = [set(make(t).tolist()) for t in texts]
-    group = list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert got == dict(enumerate(group))
+    texts += [None, "", " \n", "one", "ONE", None, "two words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    for size, threshold in ((5, 0.8), (4, 0.85)):
+        words = [(t or "").lower().split() for t in texts]
+        sets = [{tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set() for w in words]
+        group = list(range(len(texts)))
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        found = near_duplicates.near_duplicate_groups(docs, size=size, threshold=threshold).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+        assert {r["doc_id"]: r["n_shingles"] for r in found} == dict(enumerate(map(len, sets)))
     assert near_duplicates.near_duplicate_groups(odd).count() == len(ODD)
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_close_pairs_of_large_buckets(spark, monkeypatch):
+    """Buckets cut into chunks give the same pairs as all pairs of their sketches."""
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.r_[base[rng.random(200) > rng.choice([0, 0.05, 0.1])], rng.integers(0, 1 << 63, 5, dtype=np.uint64)])
+            for _ in range(60)]
+    rows = [(k, 60, i, i % 7, len(s), sketches.bit_sketch(s)) for k in (1, 2) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "key long, total long, node long, group long, n long, sketch binary")
+    expected = {(a, b) for a, b in itertools.combinations(range(60), 2) if a % 7 != b % 7 and
+                len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))}
+    assert 100 < len(expected) < 1500
+    for chunk in (1024, 16):
+        monkeypatch.setattr(sketches, "CHUNK", chunk)
+        found = {tuple(r) for r in sketches.close_pairs(members, 0.8, every=True).collect()}
+        assert expected <= found and len(found - expected) < len(expected) / 5
+        few = {tuple(r) for r in sketches.close_pairs(members, 0.8, every=False).collect()}
+        assert few <= found and {g for pair in few for g in (pair[0] % 7, pair[1] % 7)} == set(range(7))
+    assert len(few) < len(found) / 2
+
+
 def test_benchmark_items_with_other_numbers(spark, odd, empty):
     item = "If Ann buys 12 apples and Ann eats 5 of them how many apples does she have left today"
     other = item.replace("Ann", "Bob").replace("12", "31").replace("5", "7")
