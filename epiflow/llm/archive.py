@@ -19,6 +19,7 @@ from epiflow.llm.common import read_table, shared_path
 
 CRLF = "\r\n"
 RECORD_ID = "urn:record:"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header_lines(*lines: tuple[str, Column]) -> Column:
@@ -33,9 +34,12 @@ def _field(name: str) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url: str = "url",
-                  payload: str = "html", min_revisit_bytes: int = 1000) -> None:
+                  payload: str = "html", fetched_at: str | None = None, min_revisit_bytes: int = 1000) -> None:
     """Write one record per row of ``pages`` under ``path``.
 
+    Records are dated by the column ``fetched_at``, or by the time of writing where that is
+    null or not given.
+
     A null payload is stored as an empty one and a null url is left out of the
     header; line breaks in a url are percent-encoded.  Rows that repeat the id of
     a response with the same payload are responses too, and so are rows without
@@ -44,7 +48,8 @@ def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url:
     than a rare one.
     """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit("").cast("binary"))
-    records = pages.select(F.col(page_id).cast("bigint").alias("id"), F.col(url).cast("string").alias("url"),
+    date = F.coalesce(F.col(fetched_at) if fetched_at else F.lit(None).cast("timestamp"), F.current_timestamp())
+    records = pages.select(F.col(page_id).cast("bigint").alias("id"), F.col(url).cast("string").alias("url"), date.alias("date"),
                            body.alias("payload")).withColumn("sha256", F.unhex(F.sha2("payload", 256)))
     (records.groupBy("sha256").agg(F.max("id").alias("newest"), F.first("payload").alias("payload"))
      .withColumn("sha1", F.sha1("payload"))
@@ -56,13 +61,15 @@ def write_archive(pages: DataFrame, path: str, *, page_id: str = "page_id", url:
     target = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     header = _header_lines(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), F.col("id").cast("string"), F.lit(">"))),
+        ("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col("id").cast("string"), F.uuid()), F.lit(">"))),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp("date", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", target),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         ("WARC-Refers-To", F.when(revisit, F.concat(F.lit(f"<{RECORD_ID}"), F.col("newest").cast("string"),
                                                     F.lit(">")))),
+        ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         ("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")))
-    (records.select("id", "url", "sha256").join(stored, "sha256")
+    (records.select("id", "url", "date", "sha256").join(stored, "sha256")
      .select(header.alias("header"), "sha256")
      .write.option("compression", "zstd").parquet(f"{path}/headers"))
 
@@ -80,11 +87,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "sha256", "payload", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.when(digest == F.lower(F.hex("sha256")), F.sha1("payload"))
         .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.hex("sha256")))).alias("payload_digest"))
-    number = f"<{RECORD_ID}(-?[0-9]+)>"
+    number = f"<{RECORD_ID}(-?[0-9]+)>"         # a record without an id has letters and hyphens here
     return spark.read.parquet(f"{path}/headers").join(payloads, "sha256").select(
-        F.regexp_extract(_field("WARC-Record-ID"), number, 1).cast("bigint").alias("page_id"),
+        F.regexp_extract(_field("WARC-Record-ID"), number, 1).try_cast("bigint").alias("page_id"),
         _field("WARC-Target-URI").alias("url"), _field("WARC-Type").alias("record_type"),
-        F.regexp_extract(_field("WARC-Refers-To"), number, 1).cast("bigint").alias("refers_to"),
+        F.regexp_extract(_field("WARC-Refers-To"), number, 1).try_cast("bigint").alias("refers_to"),
         "payload_bytes", "payload_digest", "header", "payload")
 
 

@@ -6,7 +6,9 @@ names, for copies in other capitals.  Windows of three template words, joined by
 the places that can hold an item: each changed, added or missing word costs three windows at
 most, so enough of them are left.  At each place the words are then aligned one by one.  A
 document contains an item if one place has ``coverage`` of the item's words and fills its
-slots consistently: where the item repeats a name or number, so does that place.
+slots consistently: where the item repeats a name or number, so does that place.  Placeholders
+alone say little, as any table row matches a row of numbers, so where few ordinary words match,
+names, numbers and units count only if they are the item's own.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hz
          "mph", "ft", "lb", "oz", "mile", "miles", "hours", "minutes", "seconds", "days", "dollars", "euros")
 BROADCAST_ROWS = 200_000
 VIEWS = ("names", "letters")
+SLOTS = ("<number>", "<unit>", "<name>")
+ORDINARY = 3                     # matching ordinary words, and a quarter of the item, that make a template telling
 
 
 def _is_name(token: Column) -> Column:
@@ -122,9 +126,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, coverage: float
                .join(theirs.select("hash", "view", F.col("words").alias("their_words"),
                                    F.col("template").alias("their_template")), ["hash", "view"])
                .select(*keys, F.size("template").alias("size"), _aligned().alias("aligned")))
-    same = F.size(F.array_distinct(F.transform(F.filter("aligned", lambda x: x["same"]), lambda x: x["p"])))
+    matching = lambda kept: F.size(F.array_distinct(F.transform(
+        F.filter("aligned", lambda x: x["same"] & kept(x)), lambda x: x["p"])))
+    ordinary = matching(lambda x: ~x["template"].isin(*SLOTS))
+    same = F.when((ordinary >= ORDINARY) & (4 * ordinary >= F.col("size")), matching(lambda x: F.lit(True))) \
+            .otherwise(matching(lambda x: F.lower(x["slot"]) == x["value"]))
     # Without regard to capitals a name is an ordinary word, but it still has to be used consistently.
-    slots = F.filter("aligned", lambda x: (x["same"] & x["template"].isin("<number>", "<unit>", "<name>"))
+    slots = F.filter("aligned", lambda x: (x["same"] & x["template"].isin(*SLOTS))
                      | ((F.col("view") == "letters") & _is_name(x["slot"])))
     covered = write_and_read(aligned.select(*keys, (same / F.col("size")).alias("coverage"), slots.alias("slots"))
                              .where(F.col("coverage") >= coverage - 1e-9), "covered-items")

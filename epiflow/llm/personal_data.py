@@ -25,7 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-WORD = r"[\p{L}\p{M}]{4,}+"
+WORD = r"[\p{L}\p{M}]++"
 SPAN = "array<struct<kind:string,start:bigint,stop:bigint>>"
 
 
@@ -150,16 +150,19 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.9, support: int
 def sanitised(found: DataFrame) -> DataFrame:
     """``found`` with column ``clean``: entities become their kind in brackets and
     disclosing terms are removed.  Where spans overlap, the first one counts."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    text = F.coalesce("text", F.lit(""))
-    part = lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
-    mark = lambda s: F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+    text, none = F.coalesce("text", F.lit("")), F.array().cast(SPAN)
     in_order = F.array_sort("spans", lambda a, b: (F.signum(a["start"] - b["start"])).cast("int"))
-    return found.withColumn("clean", F.aggregate(
-        in_order, start,
-        lambda acc, s: F.when(s["start"] < acc["at"], acc).otherwise(F.struct(
-            s["stop"].alias("at"), F.concat(acc["out"], part(acc["at"], s["start"]), mark(s)).alias("out"))),
-        lambda acc: F.concat(acc["out"], part(acc["at"], F.length(text).cast("bigint")))))
+    end = lambda spans: F.coalesce(F.try_element_at(spans, F.lit(-1))["stop"], F.lit(0))
+    apart = F.aggregate(in_order, none, lambda kept, s: F.when(s["start"] < end(kept), kept).otherwise(
+        F.concat(kept, F.array(s))))
+    mark = lambda s: F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+    since = lambda i: F.coalesce(F.get("_apart", i - 1)["stop"], F.lit(0))
+    parts = F.transform("_apart", lambda s, i: F.concat(
+        F.substring(text, (since(i) + 1).cast("int"), (s["start"] - since(i)).cast("int")), mark(s)))
+    rest = F.substring(text, (end(F.col("_apart")) + 1).cast("int"), F.length(text))
+    return (found.withColumn("_apart", apart)
+            .withColumn("clean", F.when(F.size("spans") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text))
+            .drop("_apart"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -167,9 +170,9 @@ def spans_text(spans: Column) -> Column:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of the personal data of every document."""
-    found = find_personal_data(read_table(spark, root, "documents"))
+    """Counts and places of the personal data of every document, and its text without them."""
+    found = sanitised(find_personal_data(read_table(spark, root, "documents")))
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *[of(kind) for kind in KINDS[:4]], F.sha2(spans_text(base), 256).alias("base_sha256"),
-                        spans_text(F.col("spans")).alias("spans"))
+                        spans_text(F.col("spans")).alias("spans"), "clean")

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from epiflow.llm.common import bounded, write_and_read
+
 PERIOD_SECONDS = 30 * 86_400
 
 
@@ -72,14 +74,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     captures = captures.drop("verdict", "pattern", "list")
     asked = (captures.select("url", "fetched_at").where("url IS NOT NULL AND fetched_at IS NOT NULL").distinct()
              .withColumn("period", _period(F.col("fetched_at"))))
-    span = asked.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    # Intervals are cut into periods, so that a pattern with a long history is
-    # compared with the captures of the same weeks only.
-    cut = (validity_intervals(entries).where((F.col("valid_from") <= F.lit(span[1]))
-                                             & (F.coalesce("valid_to", F.lit(span[1])) >= F.lit(span[0])))
-           .withColumn("period", F.explode(F.sequence(
-               _period(F.greatest("valid_from", F.lit(span[0]))),
-               _period(F.least(F.coalesce("valid_to", F.lit(span[1])), F.lit(span[1])))))))
+    # Intervals are cut into the periods that have captures, so that a pattern with a long
+    # history is compared with the captures of the same weeks only.
+    periods = asked.agg(F.collect_set("period").alias("periods"))
+    first, last = _period(F.col("valid_from")), _period(F.col("valid_to"))
+    cut = (validity_intervals(entries).join(F.broadcast(periods))
+           .withColumn("period", F.explode(F.filter("periods", lambda p: (p >= first) & (last.isNull() | (p <= last)))))
+           .drop("periods"))
+    cut = bounded(write_and_read(cut, "list-intervals"), 100_000)
     active = ((F.col("fetched_at") >= F.col("valid_from"))
               & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
     best = F.max(F.struct(F.length("pattern").alias("n"), (F.col("verdict") == "allow").alias("allow"),
@@ -90,4 +92,4 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
                .select("url", "fetched_at", F.when(F.col("best.allow"), "allow").otherwise("block").alias("verdict"),
                        "best.pattern", "best.list"))
     return captures.join(decided, ["url", "fetched_at"], "left").select(
-        *[captures[c] for c in captures.columns], "verdict", "pattern", "list")
+        *[captures[f"`{c}`"] for c in captures.columns], "verdict", "pattern", "list")

@@ -308,6 +308,21 @@ def contained(spark, texts, item=ITEM):
     return {r["doc_id"]: (r["coverage"], r["consistency"]) for r in found.collect()}
 
 
+def test_rows_of_numbers_match_only_with_the_same_numbers(spark):
+    item = "2 4 8 16 32 64 128 256 what follows"
+    table = " ".join(str(n) for n in range(301, 313))
+    assert set(contained(spark, [table, f"see {item} then", f"{table} what follows", "2 4 8 16 32 64 128 256 and 9"], item)) == {1, 3}
+
+
+def test_short_names_disclose_an_address(spark):
+    """Names and addresses are made up."""
+    rows = [(i, f"Kim {w} wrote from k.lee@example.org on {w}") for i, w in enumerate("monday tuesday friday sunday".split())]
+    rows += [(9, "Ask Kim."), *[(i, f"nobody wrote {i} words here") for i in range(10, 60)], (99, None)]
+    found = personal_data.sanitised(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    clean = {r["doc_id"]: r["clean"] for r in found.collect()}
+    assert not any("Kim" in clean[i] for i in (0, 1, 2, 3, 9)) and "[email]" in clean[3] and clean[12] == "nobody wrote 12 words here" and clean[99] == ""
+
+
 def test_each_place_of_a_benchmark_item_is_judged_alone(spark):
     others = [ITEM.replace("Ann", name).replace("12", str(n)).replace("5", str(n - 9))
               for n, name in enumerate(["Bob", "Eve", "Joe"], 31)]
