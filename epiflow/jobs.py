@@ -11,9 +11,8 @@ landing, merges, streams) write under :func:`epiflow.session.zone_root`.
 from __future__ import annotations
 
 import hashlib
-import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.plans import (
@@ -368,16 +367,11 @@ def ingest_feed_records(spark: SparkSession, root: str) -> DataFrame:
         "page_no", "row_in_page", "fetched_at", *[c for c in feed.CASE_COLUMNS])
 
 
-def merge_feed_into_cases(spark: SparkSession, root: str) -> DataFrame:
-    """Upserts the parsed feed into the landed case table and commits the
-    result as a new version of the current-case table; returns it.  The commit log
-    notes how many feed records were malformed or had no id."""
-    skipped = Observation("feed_skipped")
-    merged = merge.upsert_cases(tables.case_reports(spark, root),
-                                tables.feed_records(spark, root), skipped)
-    table = zone_path(spark, "current", "cases")
-    _, path = files.commit_version(spark, table, merged, note=lambda: f"merge_feed {json.dumps(skipped.get)}")
-    return spark.read.parquet(path)
+def merge_feed_into_cases(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merges the landed cases and the feed into the current-case ``table`` (a
+    new one where none is given); returns the current version of every case."""
+    return merge.merge_feed(spark, tables.case_reports(spark, root), tables.feed_records(spark, root),
+                            table or zone_path(spark, "current", new_run_id()))
 
 
 def case_state_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

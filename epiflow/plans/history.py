@@ -12,17 +12,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiflow.operators.versions import current_versions
+from epiflow.plans import merge
 from epiflow.plans.merge import VERSION_ORDER, feed_versions, table_versions
-from epiflow.schemas import CASE_COLUMNS, CASE_REPORT
+from epiflow.schemas import CASE_COLUMNS
 from epiflow.sources.buckets import merge_into_buckets, read_buckets
 from epiflow.sources.feed import FEED_CASES_SQL
 
 STORED = T.StructType([
-    *[f for f in CASE_REPORT.fields if f.name in CASE_COLUMNS],
-    T.StructField("_landed", T.TimestampType()), T.StructField("_source", T.IntegerType()),
-    T.StructField("_page_no", T.LongType()), T.StructField("_row_in_page", T.IntegerType()),
-    T.StructField("_new_state", T.BooleanType()), T.StructField("_valid_to", T.TimestampType())])
+    *merge.STORED.fields, T.StructField("_new_state", T.BooleanType()), T.StructField("_valid_to", T.TimestampType())])
 
 
 def mark_states(versions: DataFrame) -> DataFrame:

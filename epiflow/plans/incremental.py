@@ -2,35 +2,36 @@
 
 State lives under one folder:
 
-* ``current/``  versioned current-case table (one row per case id);
-* ``runs/``     run log: version, landing-time window and counts;
+* ``cases/``       current-case table in buckets of the case id (one row per case);
+* ``refreshes/``   run log: version, landing-time window, counts and merge number;
 * ``trusted/v<N>`` and ``refined/v<N>``  trusted tables and results of run N.
 
 A run reads the newest run-log entry, takes the landed records with a later
-landing time, merges them into that run's current-case table (one aggregate
-by case id, idempotent), rebuilds the trusted tables and results from it and
-appends its own run-log entry last.  A run that stops before the log entry
-is simply redone: it rewrites the same version folders from the same inputs,
-so nothing is doubled or lost.
+landing time and merges them into the current-case table, which rewrites only
+the buckets of these cases.  It then rebuilds the trusted tables and results
+and appends its own run-log entry last.  A run that stops before the log entry
+is simply redone: merging the same records again changes nothing, and the
+version folders are rewritten, so nothing is doubled or lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.operators.versions import current_versions
 from epiflow.plans import cleaning
+from epiflow.plans.merge import current_cases, merge_versions, table_versions
 from epiflow.plans.publish import compute_analyses
+from epiflow.sources.buckets import newest_version
 from epiflow.sources.files import write_result
 
 RUN_LOG_SCHEMA = ("version long, landed_after timestamp, landed_until timestamp, "
-                  "new_records long, current_cases long, trusted_cases long")
+                  "new_records long, current_cases long, trusted_cases long, merge long")
 
 
 def _run_log(spark: SparkSession, state: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{state}/runs")
+        return spark.read.parquet(f"{state}/refreshes")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
@@ -41,6 +42,7 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
                         state: str) -> DataFrame:
     """Runs one incremental refresh and returns the run log."""
     state = state.rstrip("/")
+    table = f"{state}/cases"
     log = _run_log(spark, state)
     last = None if log is None else log.orderBy(F.desc("version")).first()
     watermark = None if last is None else last["landed_until"]
@@ -49,7 +51,7 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
     new = raw_cases
     if watermark is not None:
         # Records may still land with the latest landing time seen; those merged before are skipped.
-        merged = spark.read.parquet(f"{state}/current/v{last['version']:06d}").select("id_de_caso", "ingested_at")
+        merged = current_cases(spark, table, last["merge"]).select("id_de_caso", "ingested_at")
         new = raw_cases.where(F.col("ingested_at") >= watermark).join(
             merged.where(F.col("ingested_at") == watermark), ["id_de_caso", "ingested_at"], "left_anti")
     window = new.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("until")).first()
@@ -59,16 +61,11 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
         if clean.exceptAll(known).isEmpty() and known.exceptAll(clean).isEmpty():
             return log.orderBy("version")
 
-    merged_obs = Observation("incremental_current")
-    base = new if last is None else spark.read.parquet(f"{state}/current/v{last['version']:06d}")
-    candidates = base.unionByName(new) if last is not None else base
-    current = current_versions(candidates).observe(merged_obs, F.count(F.lit(1)).alias("rows"))
-    current_path = f"{state}/current/v{version:06d}"
-    current.write.mode("overwrite").parquet(current_path)
-    current = spark.read.parquet(current_path)
+    merge_versions(spark, table, table_versions(new))
+    current = current_cases(spark, table)
 
     trusted_path = f"{state}/trusted/v{version:06d}"
-    cleaning.clean_cases(current).write.mode("overwrite").parquet(f"{trusted_path}/cases")
+    cleaning.finish_cases(cleaning.trusted_columns(current).distinct()).write.mode("overwrite").parquet(f"{trusted_path}/cases")
     cleaning.clean_indicators(raw_indicators).write.mode("overwrite").parquet(
         f"{trusted_path}/indicators")
     cases = spark.read.parquet(f"{trusted_path}/cases")
@@ -77,7 +74,7 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
         write_result(df, f"{state}/refined/v{version:06d}", name)
 
     entry = spark.createDataFrame(
-        [(version, watermark, window["until"] or watermark, window["n"], merged_obs.get["rows"],
-          cases.count())], RUN_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{state}/runs")
-    return spark.read.parquet(f"{state}/runs").orderBy("version")
+        [(version, watermark, window["until"] or watermark, window["n"], current.count(),
+          cases.count(), newest_version(spark, table))], RUN_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{state}/refreshes")
+    return spark.read.parquet(f"{state}/refreshes").orderBy("version")

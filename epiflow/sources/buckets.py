@@ -20,25 +20,41 @@ LOG = "_merges"
 LOG_SCHEMA = "version long, buckets int, folders map<int,string>, note string"
 
 
-def _newest(spark: SparkSession, root: str) -> dict | None:
+def merge_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per merge, with its note and the folder of every bucket; empty before the first."""
     try:
-        row = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}").orderBy(F.desc("version")).first()
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{LOG}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return spark.createDataFrame([], LOG_SCHEMA)
         raise
+
+
+def _newest(spark: SparkSession, root: str) -> dict | None:
+    row = merge_log(spark, root).orderBy(F.desc("version")).first()
     return None if row is None else row.asDict()
 
 
+def newest_version(spark: SparkSession, root: str) -> int:
+    """The number of merges so far."""
+    return (_newest(spark, root) or {"version": 0})["version"]
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _read(spark: SparkSession, root: str, folders: dict[int, str], schema: T.StructType) -> DataFrame:
     paths = [f"{root}/{folder}/_bucket={bucket}" for bucket, folder in sorted(folders.items())]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def read_buckets(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The whole table as of its last merge; empty before the first."""
-    newest = _newest(spark, root.rstrip("/"))
-    return _read(spark, root.rstrip("/"), newest["folders"] if newest else {}, schema)
+def read_buckets(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    """The whole table after its last merge, or after merge number ``version``; empty before the first."""
+    log = merge_log(spark, root)
+    row = (log if version is None else log.where(F.col("version") == version)).orderBy(F.desc("version")).first()
+    return _read(spark, root.rstrip("/"), row["folders"] if row else {}, schema)
 
 
 def merge_into_buckets(spark: SparkSession, root: str, new: DataFrame, key: str,
@@ -48,25 +64,31 @@ def merge_into_buckets(spark: SparkSession, root: str, new: DataFrame, key: str,
 
     ``combine`` gets the old and new rows of whole keys and returns the rows to keep, in
     ``schema``; it must give the same when it sees rows again, so that merges can be repeated.
-    ``buckets`` counts for a new table; an existing one keeps its number.
+    ``buckets`` counts for a new table; an existing one keeps its number.  Many rows in one bucket
+    are written by several tasks.  A ``note`` for the log may be a function, called after the write.
     """
     root = root.rstrip("/")
     newest = _newest(spark, root) or {"version": 0, "buckets": buckets, "folders": {}}
     bucket = F.pmod(F.xxhash64(key), F.lit(newest["buckets"])).cast("int").alias("_bucket")
     folder = f"m{newest['version'] + 1:06d}-{new_run_id()}"
-    # New rows are stored once: they tell which buckets to read, and a retry reads the same ones.
-    new.select(bucket, *schema.fieldNames()).repartition("_bucket").write.partitionBy("_bucket") \
-       .parquet(f"{root}/_new/{folder}")
-    staged = spark.read.schema(T.StructType([*schema.fields, T.StructField("_bucket", T.IntegerType())])) \
-                  .parquet(f"{root}/_new/{folder}")
-    touched = {r["_bucket"] for r in staged.select("_bucket").distinct().collect()}
-    if not touched:
-        return {}
-    old = _read(spark, root, {b: f for b, f in newest["folders"].items() if b in touched}, schema)
-    kept = combine(old.unionByName(staged.drop("_bucket")))
-    kept.select(bucket, *schema.fieldNames()).repartition("_bucket").write.partitionBy("_bucket") \
-        .parquet(f"{root}/{folder}")
-    written = {r["_bucket"] for r in spark.read.parquet(f"{root}/{folder}").select("_bucket").distinct().collect()}
+    stored = T.StructType([*schema.fields, T.StructField("_bucket", T.IntegerType())])
+
+    def write(rows: DataFrame, path: str) -> tuple[DataFrame, set[int]]:
+        rows.select(*schema.fieldNames(), bucket).hint("rebalance", F.col("_bucket")) \
+            .write.partitionBy("_bucket").parquet(path)
+        written = spark.read.schema(stored).parquet(path)
+        return written.drop("_bucket"), {r["_bucket"] for r in written.select("_bucket").distinct().collect()}
+
+    touched: set[int] = set()
+    if newest["folders"]:
+        # New rows are stored first: they tell which buckets to read, and are computed only once.
+        staged = f"{root}/_new/{folder}"
+        new, touched = write(new, staged)
+        old = _read(spark, root, {b: f for b, f in newest["folders"].items() if b in touched}, schema)
+        _, written = write(combine(old.unionByName(new)), f"{root}/{folder}") if touched else (None, set())
+        _remove(spark, staged)
+    else:
+        _, written = write(combine(new.select(*schema.fieldNames())), f"{root}/{folder}")
     folders = {b: f for b, f in newest["folders"].items() if b not in touched} | dict.fromkeys(written, folder)
     entry = (newest["version"] + 1, newest["buckets"], folders, note() if callable(note) else note)
     spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiflow.functions.dates import landed_within_days, parse_date, week_start
-from epiflow.operators.versions import current_versions
 from epiflow.plans.cleaning import duckdb_parse_date
+from epiflow.plans.merge import current_cases, merge_versions, table_versions
 from epiflow.schemas import CASE_REPORT
 
 
@@ -180,30 +180,21 @@ def dropped_late_count(spark: SparkSession, state: str) -> DataFrame:
 
 # ---------------------------------------------------- current case status
 
-def latest_per_case(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate holding the latest version of every case; in
-    update mode each batch emits the cases whose version changed."""
-    rest = [c for c in stream.columns if c not in ("id_de_caso", "ingested_at")]
-    packed = F.struct(F.col("ingested_at"), *[F.col(c) for c in rest])
-    return (stream.groupBy("id_de_caso").agg(F.max(packed).alias("_row"))
-            .select("id_de_caso", *[F.col(f"_row.{c}").alias(c)
-                                    for c in ["ingested_at"] + rest]))
-
-
 def run_current_case_status(spark: SparkSession, source: str, state: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Upserts changed cases, batch by batch, into the current-case log."""
-    q = start(latest_per_case(_source(spark, source, max_files_per_trigger)),
-              batch_writer(f"{state}/changes"), f"{state}/_checkpoints/current", mode="update")
-    q.awaitTermination()
+    """Merges landed records, batch by batch, into the current-case table.  The table itself
+    tells which version of a case is newer, so the stream keeps no state but its progress, and
+    a batch that runs again changes nothing."""
+    def sink(batch: DataFrame, _: int) -> None:
+        merge_versions(batch.sparkSession, f"{state}/current", table_versions(batch))
+
+    start(case_stream(spark, source, max_files_per_trigger), sink, f"{state}/_checkpoints/merged",
+          mode="append").awaitTermination()
 
 
 def current_case_table(spark: SparkSession, state: str) -> DataFrame:
-    """The current version of every case: the newest change per case id
-    across batches (a late-arriving older version never wins)."""
-    changes = read_batches(spark, f"{state}/changes").drop("batch")
-    columns = [f.name for f in CASE_REPORT.fields]
-    return current_versions(changes.select(*columns))
+    """The current version of every case, one stored row each."""
+    return current_cases(spark, f"{state}/current")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

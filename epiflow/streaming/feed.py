@@ -2,19 +2,20 @@
 
 Feed pages land as Parquet files of raw JSON records.  The stream parses
 each record; malformed bodies go to a quarantine folder, and well-formed
-bodies are kept once each with the earliest time they were fetched.  The
-earliest fetch time per body is a streaming aggregate, so records arriving
-out of fetch order still give the right answer.
+bodies are kept once each with the earliest time they were fetched, in
+whatever order they arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from epiflow.schemas import CASE_COLUMNS, FEED_RECORD
+from epiflow.schemas import CASE_COLUMNS, CASE_REPORT, FEED_RECORD
+from epiflow.sources.buckets import merge_into_buckets, read_buckets
 from epiflow.sources.feed import FEED_CASES_SQL, parse_feed_records
-from epiflow.streaming.cases import batch_writer, landing_stream, read_batches, start
+from epiflow.streaming.cases import batch_writer, landing_stream, start
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,14 +23,21 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return landing_stream(spark, FEED_RECORD, path, max_files_per_trigger)
 
 
-_source = feed_stream
+# One row per distinct body, known by its digest.
+STORED = T.StructType([T.StructField("_digest", T.BinaryType()), T.StructField("first_fetched_at", T.TimestampType()),
+                       *[f for f in CASE_REPORT.fields if f.name in CASE_COLUMNS]])
 
 
-def first_fetch_per_body(stream: DataFrame) -> DataFrame:
-    """Earliest fetch time of every well-formed body seen so far."""
-    parsed = parse_feed_records(stream)
-    return (parsed.where("well_formed").groupBy("body")
-            .agg(F.min("fetched_at").alias("first_fetched_at")))
+def parsed_bodies(records: DataFrame) -> DataFrame:
+    """The well-formed records, parsed, with the digest of their body."""
+    return parse_feed_records(records).where("well_formed").select(
+        F.unhex(F.sha2("body", 256)).alias("_digest"), F.col("fetched_at").alias("first_fetched_at"), *CASE_COLUMNS)
+
+
+def first_fetches(rows: DataFrame) -> DataFrame:
+    """One row per body, with the earliest time it was fetched."""
+    first = F.min(F.struct("first_fetched_at", *CASE_COLUMNS)).alias("_row")
+    return rows.groupBy("_digest").agg(first).select("_digest", "_row.*")
 
 
 def quarantine_stream(stream: DataFrame) -> DataFrame:
@@ -39,35 +47,23 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
                                                       "fetched_at", "body")
 
 
-def _parsed_batch_writer(out: str):
-    write = batch_writer(out)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write(parse_feed_records(batch).select("body", "first_fetched_at", *CASE_COLUMNS),
-              batch_id)
-    return sink
-
-
 def run_feed_ingest(spark: SparkSession, source: str, state: str,
                     max_files_per_trigger: int | None = None) -> None:
-    """Parses landed feed pages into the raw case table and quarantine."""
-    kept = start(first_fetch_per_body(_source(spark, source, max_files_per_trigger)),
-                 _parsed_batch_writer(f"{state}/cases"), f"{state}/_checkpoints/cases",
-                 mode="update")
-    kept.awaitTermination()
-    bad = start(quarantine_stream(_source(spark, source, max_files_per_trigger)),
-                batch_writer(f"{state}/quarantine"), f"{state}/_checkpoints/quarantine",
-                mode="append")
-    bad.awaitTermination()
+    """Merges landed feed pages into the raw case table, repeats dropped, and puts malformed
+    records into quarantine."""
+    def sink(batch: DataFrame, _: int) -> None:
+        merge_into_buckets(batch.sparkSession, f"{state}/raw", parsed_bodies(batch), "_digest", first_fetches, STORED)
+
+    start(feed_stream(spark, source, max_files_per_trigger), sink, f"{state}/_checkpoints/raw",
+          mode="append").awaitTermination()
+    start(quarantine_stream(feed_stream(spark, source, max_files_per_trigger)), batch_writer(f"{state}/quarantine"),
+          f"{state}/_checkpoints/quarantine", mode="append").awaitTermination()
 
 
 def ingested_feed_table(spark: SparkSession, state: str) -> DataFrame:
     """One row per distinct well-formed body: its earliest fetch time and
     parsed case columns."""
-    rows = read_batches(spark, f"{state}/cases").drop("batch")
-    packed = F.struct("first_fetched_at", *CASE_COLUMNS)
-    best = rows.groupBy("body").agg(F.min(packed).alias("_r"))
-    return best.select("_r.first_fetched_at", *[f"_r.{c}" for c in CASE_COLUMNS])
+    return read_buckets(spark, f"{state}/raw", STORED).drop("_digest")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from epiflow import jobs
 from epiflow.plans import publish
 from epiflow.plans.incremental import incremental_refresh
-from epiflow.sources import files, tables
+from epiflow.sources import tables
+from epiflow.sources.buckets import merge_log
 
 
 def _refresh(spark, root, zone, run_id):
@@ -101,7 +102,9 @@ def test_manifest_counts_folders_with_equal_file_names(spark, tmp_path):
     assert sorted(r["row_count"] for r in got) == [2, 5]
 
 
-def test_merge_notes_skipped_feed_records(spark, small_root):
-    jobs.merge_feed_into_cases(spark, small_root)
-    log = files.committed_versions(spark, jobs.zone_path(spark, "current", "cases"))
-    assert '"malformed": ' in log.orderBy(F.desc("version")).first()["note"]
+def test_merge_notes_skipped_feed_records(spark, small_root, tmp_path):
+    table = str(tmp_path / "current")
+    once = jobs.merge_feed_into_cases(spark, small_root, table)
+    again = jobs.merge_feed_into_cases(spark, small_root, table)
+    assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
+    assert [r["note"].count('"malformed": ') for r in merge_log(spark, table).collect()] == [1, 1]

@@ -11,6 +11,7 @@ import pytest
 from epiflow import jobs
 from epiflow.operators.versions import current_versions
 from epiflow.sources import tables
+from epiflow.sources.buckets import merge_log
 from epiflow.streaming import cases as case_streams
 
 
@@ -63,4 +64,20 @@ def test_streams_read_folders_and_resume(spark, small_root, tmp_path, job, table
     for half in halves:
         half.coalesce(2).write.mode("append").parquet(f"{landing}/{table}.parquet")
         got = job(spark, landing, state)
-    assert got.count() == expected.count()
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_small_batch_rewrites_few_buckets(spark, golden_root, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    raw = tables.case_reports(spark, golden_root)
+    raw.write.parquet(f"{landing}/first")
+    case_streams.run_current_case_status(spark, landing + "/*", state)
+    older = raw.where("id_de_caso = 4").withColumn("ingested_at", F.expr("ingested_at - interval 1 day"))
+    newer = raw.where("id_de_caso = 6").withColumn("ingested_at", F.expr("ingested_at + interval 1 day"))
+    older.unionByName(newer).withColumn("recuperado", F.lit("Activo")).write.parquet(f"{landing}/second")
+    case_streams.run_current_case_status(spark, landing + "/*", state)
+    before, after = [r["folders"] for r in merge_log(spark, f"{state}/current").orderBy("version").collect()]
+    assert 1 <= len([b for b in after if after[b] != before.get(b)]) <= 2 < len(before)
+    stored = case_streams.current_case_table(spark, state).collect()
+    assert sorted(r["id_de_caso"] for r in stored) == list(range(1, 9))
+    assert {r["id_de_caso"] for r in stored if r["recuperado"] == "Activo"} == {6}
