@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.plans import (
-    alerts, analyses, approx, cleaning, cohorts, csv_zone, curves, history, incremental, indicators,
-    merge, models, nowcast, outcomes, places, publish, quality, views,
+    alerts, analyses, approx, bulletin, cleaning, cohorts, csv_zone, curves, history, incremental, indicators,
+    merge, models, nowcast, outcomes, places, publish, quality, views, yearly_versions,
 )
 from epiflow.session import new_run_id, zone_root
 from epiflow.sources import feed, files, tables
@@ -64,6 +64,13 @@ def clean_indicators(spark: SparkSession, root: str) -> DataFrame:
     return _publish_clean(spark, finished, read_audit, "indicators")
 
 
+def trusted_case_versions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Publishes the trusted case table in one version per landing year, in ``table`` (a new one
+    where none is given); returns what each version changed."""
+    return yearly_versions.trusted_case_versions(spark, tables.case_reports(spark, root),
+                                                 table or zone_path(spark, "yearly", new_run_id()))
+
+
 # ----------------------------------------------------------- analyses
 
 def casos_por_ubicacion(spark: SparkSession, root: str) -> DataFrame:
@@ -290,6 +297,22 @@ def outbreak_alerts_by_municipality(spark: SparkSession, root: str) -> DataFrame
     return alerts.outbreak_alerts_by_municipality(tables.case_reports(spark, root))
 
 
+def daily_bulletin_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return bulletin.daily_bulletin_by_department(tables.case_reports(spark, root))
+
+
+def recovery_time_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.recovery_time_by_age_band(tables.case_reports(spark, root))
+
+
+def department_incidence_per_100k(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.department_incidence_per_100k(tables.case_reports(spark, root), tables.population(spark, root))
+
+
+def weekly_positivity_by_control_measure(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.weekly_positivity_by_control_measure(tables.indicators(spark, root))
+
+
 def official_case_places(spark: SparkSession, root: str) -> DataFrame:
     return places.official_case_places(tables.case_reports(spark, root), tables.population(spark, root))
 

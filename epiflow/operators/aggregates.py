@@ -129,14 +129,16 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value) -> DataFrame:
 def discrete_stats_by(df: DataFrame, keys: Sequence[str], value, *,
                       count_name: str | None = "n", mean_name: str | None = "mean",
                       median_name: str | None = "median",
-                      quantiles: dict[str, float] | None = None) -> DataFrame:
+                      quantiles: dict[str, float] | None = None,
+                      rows_name: str | None = None) -> DataFrame:
     """Exact count, mean and lower quantiles of a discrete value per group.
 
     The table is first reduced to a value histogram per group (partial hash
     aggregation, so hot groups shrink map-side); running totals over that
     histogram locate, for each probability p, the smallest value with at
     least p of the group's non-NULL values at or below it.  Every group
-    appears, with NULL statistics when it has no non-NULL value.  Use it for
+    appears, with NULL statistics when it has no non-NULL value; ``rows_name``
+    counts all its rows.  Use it for
     values with a bounded number of distinct values (days, ages).
     """
     keys = list(keys)
@@ -150,7 +152,7 @@ def discrete_stats_by(df: DataFrame, keys: Sequence[str], value, *,
         Window.unboundedPreceding, Window.currentRow)
     hist = (hist.withColumn("_tot", F.sum("_nn").over(group))
                 .withColumn("_cum", F.sum("_nn").over(running)))
-    aggs = []
+    aggs = [F.sum("_n").alias(rows_name)] if rows_name else []
     if count_name:
         aggs.append(F.sum("_nn").cast("long").alias(count_name))
     if mean_name:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.functions.dates import parse_date
+from epiflow.functions.dates import days_between, month_start, parse_date
 from epiflow.functions.numeric import age_band, age_in_years, percentage
-from epiflow.operators.aggregates import rate_by
+from epiflow.operators.aggregates import discrete_stats_by, rate_by
 from epiflow.operators.versions import current_versions
 from epiflow.plans.analyses import is_recovered
 from epiflow.plans.cleaning import TRUSTED_TABLES_SQL, duckdb_parse_date
@@ -54,6 +54,35 @@ def hospitalization_share_by_age_band(raw_cases: DataFrame) -> DataFrame:
             .orderBy("age_band"))
 
 
+def recovery_time_by_age_band(raw_cases: DataFrame) -> DataFrame:
+    """Current cases, and the mean and exact lower median of days from symptom onset to recovery,
+    per ten-year age band."""
+    c = _with_band(current_cases(raw_cases, ["edad", "unidad_medida", "fecha_inicio_sintomas", "fecha_recuperado"]))
+    days = days_between(parse_date(F.col("fecha_inicio_sintomas")), parse_date(F.col("fecha_recuperado")))
+    stats = discrete_stats_by(c, ["age_band"], days, count_name="timed_cases", mean_name="mean_days",
+                              median_name="median_days", rows_name="cases")
+    return stats.select("age_band", "cases", "timed_cases", "mean_days", "median_days").orderBy("age_band")
+
+
+def department_incidence_per_100k(raw_cases: DataFrame, population: DataFrame) -> DataFrame:
+    """Cases per 100,000 inhabitants of each department and month.  Months without cases are
+    included for departments with known inhabitants."""
+    month = month_start(parse_date(F.col("fecha_reporte_web")))
+    cases = (current_cases(raw_cases, ["departamento", "fecha_reporte_web"])
+             .groupBy(F.col("departamento").cast("long").alias("departamento_id"), month.alias("month_start"))
+             .agg(F.count("*").alias("cases")).where("month_start IS NOT NULL"))
+    months = cases.agg(F.expr("sequence(min(month_start), max(month_start), interval 1 month)"))
+    department = F.col("departamento").cast("long").alias("departamento_id")
+    quiet = (population.select(department).distinct().withColumn("months", months.scalar())
+             .select("departamento_id", F.explode("months").alias("month_start"), F.lit(0).cast("long").alias("cases")))
+    inhabitants = population.groupBy(department, F.col("anio").alias("year")).agg(F.sum("poblacion").alias("population"))
+    return (cases.unionByName(quiet).groupBy("departamento_id", "month_start").agg(F.sum("cases").alias("cases"))
+            .withColumn("year", F.year("month_start")).join(inhabitants, ["departamento_id", "year"], "left")
+            .select("departamento_id", "month_start", "cases", "population",
+                    F.try_divide(F.col("cases") * 100_000.0, "population").alias("cases_per_100k"))
+            .orderBy("departamento_id", "month_start"))
+
+
 def recovery_rate_by_department(cases: DataFrame) -> DataFrame:
     """Recovered over all trusted cases per department code."""
     return (rate_by(cases, ["departamento_id"], is_recovered(),
@@ -166,3 +195,27 @@ h AS (SELECT id_de_caso, count(*) AS versions,
       FROM v GROUP BY ALL)
 SELECT from_outcome, to_outcome, count(*) AS cases FROM h WHERE versions >= 2
 GROUP BY ALL ORDER BY from_outcome NULLS FIRST, to_outcome NULLS FIRST"""
+
+RECOVERY_TIME_BY_AGE_BAND_SQL = f"""WITH {CURRENT_CASES_SQL}, timed AS (
+  SELECT age_band, {duckdb_parse_date('fecha_recuperado')} - {duckdb_parse_date('fecha_inicio_sintomas')} AS d FROM banded
+)
+SELECT age_band, count(*) AS cases, count(d) AS timed_cases, avg(d) AS mean_days,
+       CAST(quantile_disc(d, 0.5) AS INTEGER) AS median_days
+FROM timed GROUP BY ALL ORDER BY age_band NULLS FIRST"""
+
+DEPARTMENT_INCIDENCE_PER_100K_SQL = f"""WITH {CURRENT_CASES_SQL}, dated AS (
+  SELECT departamento AS d, CAST(date_trunc('month', {duckdb_parse_date('fecha_reporte_web')}) AS DATE) AS m FROM current_cases
+),
+keys AS (
+  SELECT DISTINCT d, m FROM dated WHERE m IS NOT NULL
+  UNION
+  SELECT DISTINCT departamento, CAST(unnest(generate_series(
+    (SELECT min(m) FROM dated), (SELECT max(m) FROM dated), INTERVAL 1 MONTH)) AS DATE) FROM population
+),
+counted AS (
+  SELECT k.d, k.m, (SELECT count(*) FROM dated c WHERE c.d IS NOT DISTINCT FROM k.d AND c.m = k.m) AS cases,
+         (SELECT sum(poblacion) FROM population p WHERE p.departamento = k.d AND p.anio = year(k.m))::BIGINT AS population
+  FROM keys k
+)
+SELECT d AS departamento_id, m AS month_start, cases, population, cases / population * 100000 AS cases_per_100k
+FROM counted ORDER BY d NULLS FIRST, m"""

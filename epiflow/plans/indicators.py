@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.functions.dates import parse_date
+from epiflow.functions.dates import parse_date, week_start
 from epiflow.functions.numeric import percentage
 from epiflow.operators.aggregates import pearson
 from epiflow.plans.analyses import edad_ocupacion_uci
 from epiflow.plans.cleaning import TRUSTED_TABLES_SQL, duckdb_parse_date
+from epiflow.schemas import MISSING
 
 
 def indicator_days(raw_indicators: DataFrame) -> DataFrame:
@@ -33,6 +34,17 @@ def daily_positivity(raw_indicators: DataFrame) -> DataFrame:
             .orderBy("date"))
 
 
+def weekly_positivity_by_control_measure(raw_indicators: DataFrame) -> DataFrame:
+    """Positivity per week and control measure in force, over rows with both counts."""
+    counted = indicator_days(raw_indicators).dropna(subset=["casos_positivos", "pruebas_realizadas"])
+    per_week = (counted.groupBy(week_start("date").alias("week_start"),
+                                F.coalesce("medidas_control", F.lit(MISSING)).alias("medidas_control"))
+                .agg(F.countDistinct("date").alias("days"), F.sum("casos_positivos").alias("positives"),
+                     F.sum("pruebas_realizadas").alias("tests")))
+    return (per_week.withColumn("positivity_pct", percentage(F.col("positives"), F.col("tests")))
+            .orderBy("week_start", "medidas_control"))
+
+
 def indicator_gap_days(raw_indicators: DataFrame) -> DataFrame:
     """Calendar days strictly inside the indicator period without a row."""
     dates = indicator_days(raw_indicators).select("date").distinct()
@@ -134,3 +146,12 @@ runs AS (SELECT *, fecha_reporte - CAST(row_number() OVER (PARTITION BY medidas_
 SELECT medidas_control, min(fecha_reporte) AS start_date, max(fecha_reporte) AS end_date,
        CAST(max(fecha_reporte) - min(fecha_reporte) + 1 AS INTEGER) AS days
 FROM runs GROUP BY medidas_control, run ORDER BY start_date"""
+
+WEEKLY_POSITIVITY_BY_CONTROL_MEASURE_SQL = f"""WITH r AS (
+  SELECT *, {duckdb_parse_date('fecha')} AS date FROM (SELECT DISTINCT * FROM indicators)
+  WHERE casos_positivos IS NOT NULL AND pruebas_realizadas IS NOT NULL
+)
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, coalesce(medidas_control, 'N/A') AS medidas_control,
+       count(DISTINCT date) AS days, sum(casos_positivos)::BIGINT AS positives, sum(pruebas_realizadas)::BIGINT AS tests,
+       sum(casos_positivos)::DOUBLE / nullif(sum(pruebas_realizadas), 0) * 100 AS positivity_pct
+FROM r WHERE date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
