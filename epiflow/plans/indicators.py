@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiflow.functions.dates import parse_date, week_start
 from epiflow.functions.numeric import percentage
 from epiflow.operators.aggregates import pearson
-from epiflow.plans.analyses import edad_ocupacion_uci
+from epiflow.plans.analyses import EDAD_OCUPACION_UCI_SQL, edad_ocupacion_uci
 from epiflow.plans.cleaning import TRUSTED_TABLES_SQL, duckdb_parse_date
 from epiflow.schemas import MISSING
 
@@ -155,3 +155,6 @@ SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, coalesce(medidas_co
        count(DISTINCT date) AS days, sum(casos_positivos)::BIGINT AS positives, sum(pruebas_realizadas)::BIGINT AS tests,
        sum(casos_positivos)::DOUBLE / nullif(sum(pruebas_realizadas), 0) * 100 AS positivity_pct
 FROM r WHERE date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+AGE_ICU_CORRELATION_SQL = f"""SELECT count(*) AS n, corr(edad_promedio, ocupacion_uci_promedio) AS pearson_r
+FROM ({EDAD_OCUPACION_UCI_SQL}) WHERE edad_promedio IS NOT NULL AND ocupacion_uci_promedio IS NOT NULL"""

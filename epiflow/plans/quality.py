@@ -262,3 +262,30 @@ SELECT ciudad_municipio,
 FROM current_cases WHERE ciudad_municipio IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT ciudad_municipio_nom) >= 2
 ORDER BY ciudad_municipio"""
+
+
+def _count_nulls(raw: str, trusted: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(*) FROM {raw} WHERE {c} IS NULL) AS nulls_before, "
+        f"(SELECT count(*) FROM {trusted} WHERE {c} IS NULL) AS nulls_after" for c in columns)
+
+
+NULL_AUDIT_CASES_SQL = f"WITH {TRUSTED_TABLES_SQL} {_count_nulls('case_rows', 'trusted_cases', TRUSTED_CASES.fieldNames())}"
+
+NULL_AUDIT_INDICATORS_SQL = (f"WITH {TRUSTED_TABLES_SQL} "
+                             f"{_count_nulls('indicator_rows', 'trusted_indicators', TRUSTED_INDICATORS.fieldNames())}")
+
+DATE_PARSE_FAILURES_SQL = f"""WITH {TRUSTED_TABLES_SQL}
+SELECT 'cases' AS table_name, column_name, (SELECT count(*) FROM case_rows) - nulls_before AS present,
+       nulls_after - nulls_before AS failed
+FROM ({_count_nulls('case_rows', 'trusted_cases', cleaning.CASE_DATES)})
+UNION ALL
+SELECT 'indicators', column_name, (SELECT count(*) FROM indicator_rows) - nulls_before, nulls_after - nulls_before
+FROM ({_count_nulls('indicator_rows', 'trusted_indicators', cleaning.INDICATOR_DATES)})"""
+
+NAMESAKE_MUNICIPALITIES_SQL = """WITH latest AS (
+  SELECT * FROM case_reports QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY id_de_caso)
+)
+SELECT strip_accents(upper(trim(ciudad_municipio_nom))) AS name_key, list_sort(list(DISTINCT ciudad_municipio)) AS codes
+FROM latest WHERE ciudad_municipio IS NOT NULL AND ciudad_municipio_nom IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT ciudad_municipio) > 1 ORDER BY name_key"""

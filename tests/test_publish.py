@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiflow import jobs
-from epiflow.plans import publish
+from epiflow.plans import publish, yearly_versions
 from epiflow.plans.incremental import incremental_refresh
-from epiflow.sources import tables
+from epiflow.sources import files, tables
 from epiflow.sources.buckets import merge_log
 
 
@@ -108,3 +108,21 @@ def test_merge_notes_skipped_feed_records(spark, small_root, tmp_path):
     again = jobs.merge_feed_into_cases(spark, small_root, table)
     assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
     assert [r["note"].count('"malformed": ') for r in merge_log(spark, table).collect()] == [1, 1]
+
+
+def test_yearly_versions_survive_a_failed_write(spark, golden_root, tmp_path):
+    raw, table = tables.case_reports(spark, golden_root), str(tmp_path / "yearly")
+    older = raw.where("id_de_caso < 4").withColumn("ingested_at", F.lit("2020-06-01").cast("timestamp"))
+    yearly_versions.trusted_case_versions(spark, older, table)
+    before = files.latest_version(spark, table)
+    broken = older.unionByName(raw.withColumn("sexo", F.expr("raise_error('made up for the test')").cast("string")))
+    with pytest.raises(Exception):
+        yearly_versions.publish_versions(spark, broken, table)
+    assert files.latest_version(spark, table) == before
+    assert files.read_latest(spark, table).count() > 0
+    both = older.unionByName(raw)
+    changes = [tuple(r) for r in yearly_versions.trusted_case_versions(spark, both, table).collect()]
+    assert [y for y, *_ in changes] == [2020, 2021]
+    assert changes[1][1] == changes[0][1] + changes[1][2] - changes[1][3] == jobs.trusted_cases(spark, golden_root).count()
+    assert changes == [tuple(r) for r in yearly_versions.trusted_case_versions(spark, both, table).collect()]
+    assert files.committed_versions(spark, table).count() == 2
