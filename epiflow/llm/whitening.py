@@ -29,16 +29,12 @@ SCALE = 256                      # fixed-point steps of one
 class Whitening:
     """What ``fit_whitening`` learns.  Components are sorted by falling variance."""
     count: int                   # vectors it was fitted on
-    sums: np.ndarray             # of each dimension
+    mean: np.ndarray             # of each dimension
     components: np.ndarray       # unit vectors, one a row
     variances: np.ndarray        # along the components
     total: float                 # variance of all dimensions
     identity_error: float        # largest entry of the whitened covariance less the identity
 
-    @property
-    def mean(self) -> np.ndarray:
-        return self.sums / max(self.count, 1)
-
     @property
     def projection(self) -> np.ndarray:
         """Maps a centred vector to its whitened coordinates."""
@@ -56,7 +52,7 @@ def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
 
 
 def sum_over_rows(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``of(rows)`` over all batches of ``vector``.  Each task sends one array."""
+    """The sum of ``of(rows)`` over all batches of ``vector``, up to rounding.  Each task sends one array."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(of(_matrix(b, "vector")) for b in batches if b.num_rows)
         if np.ndim(total):
@@ -66,6 +62,24 @@ def sum_over_rows(vectors: DataFrame, of: Callable[[np.ndarray], np.ndarray]) ->
     return parts.select(Summarizer.sum(array_to_vector("part")).alias("sum")).first()["sum"].toArray()
 
 
+def exact_sums(vectors: DataFrame) -> tuple[int, list[int]]:
+    """How many vectors of whole numbers there are, and the exact sum of each dimension.  The upper and lower halves of the numbers are added apart, so that no sum leaves 64 bits."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                x = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                total += np.r_[len(x), (x >> 32).sum(axis=0), (x & 0xFFFFFFFF).sum(axis=0)]
+        if np.ndim(total):
+            yield pa.RecordBatch.from_pydict({"part": [total]}, pa.schema([("part", pa.list_(pa.int64()))]))
+
+    parts = vectors.select("vector").mapInArrow(rows, "part array<bigint>")
+    found = parts.select(F.posexplode("part").alias("at", "part")).groupBy("at").agg(F.sum("part")).orderBy("at").collect()
+    count, *halves = [total for _, total in found]
+    size = len(halves) // 2
+    return count, [(high << 32) + low for high, low in zip(halves[:size], halves[size:], strict=True)]
+
+
 def orthogonal(vector: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
     """``vector`` without its parts along ``basis``, taken out twice against rounding."""
     for _ in range(2 if basis else 0):
@@ -120,8 +134,8 @@ def fit_whitening(vectors: DataFrame, components: int = 4) -> Whitening | None:
     if first is None:
         return None
     size = first["size"]
-    count, *sums = sum_over_rows(vectors, lambda x: np.r_[len(x), x.sum(axis=0)])
-    mean = np.array(sums) / count
+    count = vectors.count()
+    mean = sum_over_rows(vectors, lambda x: x.sum(axis=0)) / count
     total = sum_over_rows(vectors, lambda x: np.square(x - mean).sum(keepdims=True).ravel())[0]
 
     def gram(y: np.ndarray) -> np.ndarray:
@@ -136,7 +150,7 @@ def fit_whitening(vectors: DataFrame, components: int = 4) -> Whitening | None:
         values, found = values[varies], found[varies]
     else:
         values, found = np.zeros(0), np.zeros((0, size))
-    model = Whitening(int(count), np.array(sums), found, values ** 2 / count, total / count, 0.0)
+    model = Whitening(count, mean, found, values ** 2 / count, total / count, 0.0)
     if not len(values):
         return model
     projection = model.projection
@@ -147,7 +161,7 @@ def fit_whitening(vectors: DataFrame, components: int = 4) -> Whitening | None:
 
     covariance = sum_over_rows(vectors, products).reshape(len(values), -1) / count
     error = float(np.abs(covariance - np.eye(len(values))).max())
-    return Whitening(model.count, model.sums, found, model.variances, model.total, error)
+    return Whitening(model.count, model.mean, found, model.variances, model.total, error)
 
 
 def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
@@ -176,16 +190,18 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     most = table.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * SCALE))
     rows = table.where(F.size("embedding") == (most["size"] if most else 0)).select("vec_id", fixed.alias("vector"))
-    model = fit_whitening(write_and_read(rows.select("vector").distinct(), "distinct-vectors"))
+    distinct = write_and_read(rows.select("vector").distinct(), "distinct-vectors")
+    model = fit_whitening(distinct)
     if model is None:
         return rows.selectExpr("vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened",
                                "0D AS explained", "0D AS identity_error").limit(0)
-    sums = F.array(*[F.lit(int(s)).cast("bigint") for s in model.sums])
-    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.count)), s))
+    count, totals = exact_sums(distinct)
+    sums = F.array(*[F.lit(str(s)).try_cast("bigint") for s in totals])
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(count).cast("bigint")), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda t, x: F.try_add(t, F.try_multiply(x, x)))
     shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
     return (whiten(rows.withColumn("deviation", deviation), model)
             .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
-            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"),
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("bigint").alias("n"),
                     "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
                     F.lit(model.identity_error).alias("identity_error")))

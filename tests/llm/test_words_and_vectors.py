@@ -137,3 +137,11 @@ def test_embeddings_are_whitened_row_by_row(spark, tmp_path):
     assert whitening.whitened_embeddings(spark, str(tmp_path / "b")).count() == 0
     table.where("vec_id = 1").write.parquet(str(tmp_path / "c/embeddings.parquet"))
     assert whitening.whitened_embeddings(spark, str(tmp_path / "c")).count() == 0
+
+
+def test_counts_and_sums_of_vectors_are_exact(spark):
+    # Seven tasks of unequal size, whose means don't add up to whole numbers.
+    vectors = spark.range(0, 9973, 1, 7).select(F.array("id", F.col("id") * F.col("id") % 1009, -F.col("id")).alias("vector"))
+    assert whitening.fit_whitening(vectors).count == 9973
+    sums = [sum(range(9973)), sum(i * i % 1009 for i in range(9973)), -sum(range(9973))]
+    assert whitening.exact_sums(vectors) == (9973, sums)
