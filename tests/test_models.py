@@ -89,3 +89,8 @@ def test_forecast_and_reproduction_shapes(spark, small_root):
     assert fc.groupBy("departamento_id").count().where("count != 14").count() == 0
     rt = jobs.reproduction_number_by_department(spark, small_root)
     assert rt.where(F.col("r_effective") < 0).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.municipality_profile_clusters])
+def test_models_clean_the_cases_once(spark, small_root, job):
+    assert not [f for f in job(spark, small_root).inputFiles() if "case_reports" in f]
