@@ -91,6 +91,6 @@ def test_forecast_and_reproduction_shapes(spark, small_root):
     assert rt.where(F.col("r_effective") < 0).count() == 0
 
 
-@pytest.mark.parametrize("job", [jobs.recovery_days_model, jobs.municipality_profile_clusters])
+@pytest.mark.parametrize("job", [jobs.death_risk_model, jobs.recovery_days_model, jobs.municipality_profile_clusters])
 def test_models_clean_the_cases_once(spark, small_root, job):
     assert not [f for f in job(spark, small_root).inputFiles() if "case_reports" in f]
