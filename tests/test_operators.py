@@ -17,6 +17,7 @@ from epiflow.operators.columns import apply_names, fill_missing, normalize_heade
 from epiflow.operators.joins import bounded_broadcast
 from epiflow.operators.sketches import heavy_hitters
 from epiflow.operators.versions import current_versions, latest_rows
+from epiflow.sources import tables
 
 
 def test_normalize_headers_rejects_collisions(spark):
@@ -122,3 +123,9 @@ def test_bounded_broadcast_only_below_bound(spark):
     small = spark.range(10)
     assert "broadcast" in str(bounded_broadcast(small, 100)._jdf.queryExecution().logical())
     assert "broadcast" not in str(bounded_broadcast(small, 5)._jdf.queryExecution().logical())
+
+
+def test_latest_rows_are_not_sorted_before_the_shuffle(spark, golden_root):
+    latest = latest_rows(tables.case_reports(spark, golden_root))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange"):]
