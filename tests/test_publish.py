@@ -126,3 +126,7 @@ def test_yearly_versions_survive_a_failed_write(spark, golden_root, tmp_path):
     assert changes[1][1] == changes[0][1] + changes[1][2] - changes[1][3] == jobs.trusted_cases(spark, golden_root).count()
     assert changes == [tuple(r) for r in yearly_versions.trusted_case_versions(spark, both, table).collect()]
     assert files.committed_versions(spark, table).count() == 2
+
+
+def test_text_export_cleans_the_cases_once(spark, golden_root):
+    assert not [f for f in jobs.export_trusted_cases_text(spark, golden_root).inputFiles() if "case_reports" in f]
