@@ -1,6 +1,7 @@
 """Tables kept in buckets of a key, so that a merge rewrites only the buckets it touches.
 
-Rows are dealt into buckets by a hash of their key.  A merge reads the buckets that new rows fall
+Rows are dealt into buckets by the hash that also deals rows to tasks.  So rows that are shuffled
+once by their key lie both with their key and with their bucket.  A merge reads the buckets that new rows fall
 into, combines old rows and new, and writes these buckets to a new folder.  A log entry then names
 the folder of every bucket, so readers see the table before or after a merge and nothing between.
 A merge that stops halfway leaves a folder that no entry names, and can simply run again.
@@ -8,6 +9,7 @@ A merge that stops halfway leaves a folder that no entry names, and can simply r
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import types as T
 from epiflow.session import new_run_id
 
 LOG = "_merges"
-LOG_SCHEMA = "version long, buckets int, folders map<int,string>, note string"
+LOG_SCHEMA = "version long, buckets int, folders map<int,string>, note string, hash string"
+HASH = "murmur3"    # of the rows in all buckets; tables without this note are dealt anew by their next merge
 
 
 def merge_log(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +53,14 @@ def _read(spark: SparkSession, root: str, folders: dict[int, str], schema: T.Str
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def deal_rows(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``rows`` with equal keys in one task, and each bucket in as few tasks as possible: there are
+    as many tasks as Spark has shuffle partitions or a few more, so that one number divides the other."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = next(n for n in itertools.count(max(1, least)) if n % buckets == 0 or buckets % n == 0)
+    return rows.repartition(tasks, key)
+
+
 def read_buckets(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
     """The whole table after its last merge, or after merge number ``version``; empty before the first."""
     log = merge_log(spark, root)
@@ -64,18 +75,19 @@ def merge_into_buckets(spark: SparkSession, root: str, new: DataFrame, key: str,
 
     ``combine`` gets the old and new rows of whole keys and returns the rows to keep, in
     ``schema``; it must give the same when it sees rows again, so that merges can be repeated.
-    ``buckets`` counts for a new table; an existing one keeps its number.  Many rows in one bucket
-    are written by several tasks.  A ``note`` for the log may be a function, called after the write.
+    ``buckets`` counts for a new table; an existing one keeps its number.  Rows are shuffled once,
+    by their key, and ``combine`` should group them by it.  A ``note`` for the log may be a function,
+    called after the write.
     """
     root = root.rstrip("/")
-    newest = _newest(spark, root) or {"version": 0, "buckets": buckets, "folders": {}}
-    bucket = F.pmod(F.xxhash64(key), F.lit(newest["buckets"])).cast("int").alias("_bucket")
+    newest = _newest(spark, root) or {"version": 0, "buckets": buckets, "folders": {}, "hash": HASH}
+    bucket = F.pmod(F.hash(key), F.lit(newest["buckets"])).alias("_bucket")
     folder = f"m{newest['version'] + 1:06d}-{new_run_id()}"
     stored = T.StructType([*schema.fields, T.StructField("_bucket", T.IntegerType())])
+    dealt = lambda rows: deal_rows(rows.select(*schema.fieldNames()), key, newest["buckets"])
 
     def write(rows: DataFrame, path: str) -> tuple[DataFrame, set[int]]:
-        rows.select(*schema.fieldNames(), bucket).hint("rebalance", F.col("_bucket")) \
-            .write.partitionBy("_bucket").parquet(path)
+        rows.select(*schema.fieldNames(), bucket).write.partitionBy("_bucket").parquet(path)
         written = spark.read.schema(stored).parquet(path)
         return written.drop("_bucket"), {r["_bucket"] for r in written.select("_bucket").distinct().collect()}
 
@@ -83,13 +95,16 @@ def merge_into_buckets(spark: SparkSession, root: str, new: DataFrame, key: str,
     if newest["folders"]:
         # New rows are stored first: they tell which buckets to read, and are computed only once.
         staged = f"{root}/_new/{folder}"
-        new, touched = write(new, staged)
+        new, touched = write(dealt(new), staged)
+        if touched and newest["hash"] != HASH:
+            touched |= set(newest["folders"])
         old = _read(spark, root, {b: f for b, f in newest["folders"].items() if b in touched}, schema)
-        _, written = write(combine(old.unionByName(new)), f"{root}/{folder}") if touched else (None, set())
+        _, written = write(combine(dealt(old.unionByName(new))), f"{root}/{folder}") if touched else (None, set())
         _remove(spark, staged)
     else:
-        _, written = write(combine(new.select(*schema.fieldNames())), f"{root}/{folder}")
+        _, written = write(combine(dealt(new)), f"{root}/{folder}")
     folders = {b: f for b, f in newest["folders"].items() if b not in touched} | dict.fromkeys(written, folder)
-    entry = (newest["version"] + 1, newest["buckets"], folders, note() if callable(note) else note)
+    now = HASH if touched or not newest["folders"] else newest["hash"]
+    entry = (newest["version"] + 1, newest["buckets"], folders, note() if callable(note) else note, now)
     spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
     return dict.fromkeys(written, folder)

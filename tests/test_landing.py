@@ -139,3 +139,31 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     with pytest.raises(Exception):
         merge_into_buckets(spark, table, spark.range(9), "id", lambda rows: rows.selectExpr("raise_error('stop') AS id"), schema)
     assert read_buckets(spark, table, schema).count() == 1001
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_merged_rows_are_shuffled_once(spark, tmp_path):
+    from epiflow.sources.buckets import merge_into_buckets, read_buckets
+
+    seen, schema = [], spark.range(0).schema
+    combine = lambda rows: seen.append(rows.groupBy("id").count().select("id")) or seen[-1]
+    merge_into_buckets(spark, str(tmp_path / "t"), spark.range(500), "id", combine, schema, buckets=8)
+    assert exchanges(seen[0]) == 1 and "REPARTITION_BY_NUM" in seen[0]._jdf.queryExecution().executedPlan().toString()
+    files = read_buckets(spark, str(tmp_path / "t"), schema).inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) == 8
+
+
+def test_tables_dealt_by_another_hash_are_dealt_anew(spark, tmp_path):
+    from epiflow.sources.buckets import merge_into_buckets, read_buckets
+
+    table, schema = str(tmp_path / "t"), spark.range(0).schema
+    spark.range(100).selectExpr("id", "cast(pmod(xxhash64(id), 4) as int) AS _bucket") \
+         .write.partitionBy("_bucket").parquet(f"{table}/old")
+    spark.createDataFrame([(1, 4, dict.fromkeys(range(4), "old"), "")],
+                          "version long, buckets int, folders map<int,string>, note string").write.parquet(f"{table}/_merges")
+    for new in (spark.range(0), spark.range(99, 101), spark.range(0, 100, 9)):
+        merge_into_buckets(spark, table, new, "id", lambda rows: rows.distinct(), schema)
+    assert sorted(r["id"] for r in read_buckets(spark, table, schema).collect()) == list(range(101))
