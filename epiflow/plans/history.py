@@ -25,10 +25,11 @@ STORED = T.StructType([
 def mark_states(versions: DataFrame) -> DataFrame:
     """One version per case and landing time, with ``_new_state``, whether it differs from the
     one before, and ``_valid_to``, when the next state of the case begins."""
-    rest = [c for c in STORED.fieldNames() if c not in ("id_de_caso", "_new_state", "_valid_to")]
-    packed = F.struct(*VERSION_ORDER, *[c for c in rest if c not in VERSION_ORDER])
-    one = (versions.groupBy("id_de_caso", F.col("_landed").alias("_at")).agg(F.max(packed).alias("_row"))
-           .select("id_de_caso", *[f"_row.{c}" for c in rest]))
+    rest = [c for c in STORED.fieldNames() if c not in ("id_de_caso", "_landed", "_new_state", "_valid_to")]
+    order = [c for c in VERSION_ORDER if c != "_landed"]
+    packed = F.struct(*order, *[c for c in rest if c not in order])
+    one = (versions.groupBy("id_de_caso", "_landed").agg(F.max(packed).alias("_row"))
+           .select("id_de_caso", "_landed", *[f"_row.{c}" for c in rest]))
     values = F.struct(*[c for c in CASE_COLUMNS if c != "id_de_caso"])
     by_time = W.partitionBy("id_de_caso").orderBy("_landed")
     changed = one.withColumn("_new_state", ~values.eqNullSafe(F.lag(values).over(by_time)))

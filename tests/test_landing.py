@@ -167,3 +167,8 @@ def test_tables_dealt_by_another_hash_are_dealt_anew(spark, tmp_path):
     for new in (spark.range(0), spark.range(99, 101), spark.range(0, 100, 9)):
         merge_into_buckets(spark, table, new, "id", lambda rows: rows.distinct(), schema)
     assert sorted(r["id"] for r in read_buckets(spark, table, schema).collect()) == list(range(101))
+
+
+def test_history_needs_no_shuffle_beyond_that_by_case(spark, golden_root):
+    rows = table_versions(spark.read.parquet(f"{golden_root}/case_reports.parquet")).repartition(4, "id_de_caso")
+    assert exchanges(history.mark_states(rows)) == 1
