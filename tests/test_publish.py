@@ -130,3 +130,20 @@ def test_yearly_versions_survive_a_failed_write(spark, golden_root, tmp_path):
 
 def test_text_export_cleans_the_cases_once(spark, golden_root):
     assert not [f for f in jobs.export_trusted_cases_text(spark, golden_root).inputFiles() if "case_reports" in f]
+
+
+def test_yearly_versions_equal_cleaning_but_clean_once(spark, golden_root, tmp_path):
+    from epiflow.plans.cleaning import clean_cases
+
+    raw = tables.case_reports(spark, golden_root)
+    moved = [raw.where(f"pmod(id_de_caso, {n}) = 0").withColumns({
+        "ingested_at": F.expr(f"ingested_at + make_interval({years})"), "edad": F.lit(n)}) for n, years in ((2, 1), (3, 3), (4, 3))]
+    both = moved[0].unionByName(raw).unionByName(moved[1]).unionByName(moved[2])
+    folders = yearly_versions.publish_versions(spark, both, str(tmp_path / "yearly"))
+    assert len(folders) == 3
+    for year, folder in folders.items():
+        expected = clean_cases(both.where(F.year("ingested_at") <= year))
+        assert sorted(map(str, spark.read.parquet(folder).collect())) == sorted(map(str, expected.collect()))
+    plan = yearly_versions.rows_by_year(both, sorted(folders))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert yearly_versions.version_changes(spark, {}).count() == 0
