@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from epiflow import jobs
 from epiflow.operators.aggregates import (
     discrete_stats_by, duplicate_audit, null_audit_paired, pearson,
 )
@@ -95,6 +97,20 @@ def test_latest_rows_keeps_copies_and_current_versions_one_row(spark):
     assert current == [(1, 5, "new"), (2, 3, "only"), (3, 2, None)]
 
 
+def test_latest_rows_that_meet_a_condition(spark):
+    rows = [(1, 1, None), (1, 5, "new"), (2, 1, "old"), (2, 3, None), (2, 3, None), (3, 2, None), (None, 9, None)]
+    df = spark.createDataFrame(rows, "id long, t int, v string")
+    found = latest_rows(df, "id", "t", only=F.col("v").isNull())
+    assert sorted((tuple(r) for r in found.collect()), key=str) == [(2, 3, None), (2, 3, None), (3, 2, None)]
+
+
+def test_only_undated_cases_are_sorted_whole(spark, golden_root, capsys):
+    jobs.missing_report_date_cases(spark, golden_root).explain("formatted")
+    columns = re.search(r"\) Window\nInput \[\d+\]: (.*)", capsys.readouterr().out)[1]
+    assert "ingested_at" in columns or "_landed" in columns
+    assert "recuperado" not in columns
+
+
 def test_heavy_hitters_bounds(spark):
     rng = random.Random(3)
     # A hot value with a third of the rows, a few warm ones and a long tail.
