@@ -2,7 +2,8 @@
 
 The CSV zone holds the trusted tables as text, for tools that read nothing else.  This saves
 both, names the files as SQL views, answers the twelve analyses in SQL over them and compares
-each answer with that of the typed tables, key by key.
+each answer with that of the typed tables, key by key.  The views are cached meanwhile, so
+that the text is parsed once and not by every analysis.
 """
 
 from __future__ import annotations
@@ -69,9 +70,14 @@ def sql_over_csv_zone(spark: SparkSession, cases: DataFrame, indicators: DataFra
         typed[name] = spark.read.parquet(write_snapshot(table, zone, "trusted_typed", name))
         saved = write_snapshot(fill_missing(typed[name], as_text=True), zone, "trusted_csv", name, format="csv")
         csv_view(spark, f"{name}_csv", saved, missing=MISSING)
-        from_csv.append(typed_view(spark, f"{name}_from_csv", f"{name}_csv", schema))
-    views.register_views(spark, *from_csv)
-    expected = compute_analyses(typed[views.CASES_VIEW], typed[views.INDICATORS_VIEW])
-    rows = [differing_keys(spark.table(name), expected[name], keys).select(F.lit(name).alias("result"), "*")
-            for name, keys in KEYS.items()]
-    return reduce(DataFrame.unionByName, rows)
+        from_csv.append(typed_view(spark, f"{name}_from_csv", f"{name}_csv", schema).cache())
+    try:
+        views.register_views(spark, *from_csv)
+        expected = compute_analyses(typed[views.CASES_VIEW], typed[views.INDICATORS_VIEW])
+        rows = [differing_keys(spark.table(name), expected[name], keys).select(F.lit(name).alias("result"), "*")
+                for name, keys in KEYS.items()]
+        found = reduce(DataFrame.unionByName, rows)
+        return spark.createDataFrame(found.collect(), found.schema)     # one row per analysis
+    finally:
+        for view in from_csv:
+            view.unpersist()

@@ -92,6 +92,18 @@ def test_sample_tables_answer_alike_from_csv(spark, golden_root, data_dir):
         assert len(rows) == 12 and not any(r["differing_rows"] for r in rows), rows
 
 
+def test_saved_text_is_not_parsed_by_each_analysis(spark, golden_root, monkeypatch):
+    parsed, compare = [], csv_zone.differing_keys
+
+    def noted(left, right, keys):
+        parsed.extend(f for f in left.inputFiles() if f.endswith(".csv"))
+        return compare(left, right, keys)
+
+    monkeypatch.setattr(csv_zone, "differing_keys", noted)
+    assert jobs.sql_over_csv_zone(spark, golden_root).count() == 12
+    assert parsed == []
+
+
 def test_differences_are_counted_by_key(spark):
     schema = "k string, n long, x double"
     left = spark.createDataFrame([(None, 1, 1.0), ("a", 1, 1.0), ("b", 1, 1.0), ("c", 1, None), ("d", 1, 0.0)], schema)
