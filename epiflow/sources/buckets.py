@@ -87,7 +87,7 @@ def merge_into_buckets(spark: SparkSession, root: str, new: DataFrame, key: str,
     dealt = lambda rows: deal_rows(rows.select(*schema.fieldNames()), key, newest["buckets"])
 
     def write(rows: DataFrame, path: str) -> tuple[DataFrame, set[int]]:
-        rows.select(*schema.fieldNames(), bucket).write.partitionBy("_bucket").parquet(path)
+        rows.select(*schema.fieldNames(), bucket).write.option("compression", "zstd").partitionBy("_bucket").parquet(path)
         written = spark.read.schema(stored).parquet(path)
         return written.drop("_bucket"), {r["_bucket"] for r in written.select("_bucket").distinct().collect()}
 

@@ -92,6 +92,11 @@ def test_sample_tables_answer_alike_from_csv(spark, golden_root, data_dir):
         assert len(rows) == 12 and not any(r["differing_rows"] for r in rows), rows
 
 
+def test_merged_cases_are_stored_with_zstd(spark, golden_root):
+    stored = jobs.stream_current_case_status(spark, golden_root).inputFiles()
+    assert stored and all(f.endswith(".zstd.parquet") for f in stored)
+
+
 def test_saved_text_is_not_parsed_by_each_analysis(spark, golden_root, monkeypatch):
     parsed, compare = [], csv_zone.differing_keys
 
