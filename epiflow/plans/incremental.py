@@ -65,7 +65,8 @@ def incremental_refresh(spark: SparkSession, raw_cases: DataFrame, raw_indicator
     current = current_cases(spark, table)
 
     trusted_path = f"{state}/trusted/v{version:06d}"
-    cleaning.finish_cases(cleaning.trusted_columns(current).distinct()).write.mode("overwrite").parquet(f"{trusted_path}/cases")
+    trusted = cleaning.finish_cases(cleaning.trusted_columns(current).distinct())
+    trusted.write.mode("overwrite").option("compression", "zstd").parquet(f"{trusted_path}/cases")
     cleaning.clean_indicators(raw_indicators).write.mode("overwrite").parquet(
         f"{trusted_path}/indicators")
     cases = spark.read.parquet(f"{trusted_path}/cases")

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiflow import jobs
-from epiflow.plans import csv_zone, history, landing
+from epiflow.plans import csv_zone, history, incremental, landing
 from epiflow.plans.merge import feed_versions, table_versions
 from epiflow.schemas import CASE_REPORT, TRUSTED_CASES, TRUSTED_INDICATORS
-from epiflow.sources import files
+from epiflow.sources import files, tables
 from epiflow.sources.feed import feed_pages
 from tests.golden import _CASES, T0, case_row
 
@@ -97,6 +97,13 @@ def test_merged_cases_are_stored_with_zstd(spark, golden_root):
     assert stored and all(f.endswith(".zstd.parquet") for f in stored)
 
 
+def test_refreshed_cases_are_stored_with_zstd(spark, golden_root, tmp_path):
+    raw = [tables.read_table(spark, golden_root, name) for name in (tables.CASE_REPORTS, tables.INDICATORS)]
+    incremental.incremental_refresh(spark, *raw, str(tmp_path))
+    stored = list((tmp_path / "trusted" / "v000001" / "cases").glob("*.parquet"))
+    assert stored and all(f.name.endswith(".zstd.parquet") for f in stored)
+
+
 def test_saved_text_is_not_parsed_by_each_analysis(spark, golden_root, monkeypatch):
     parsed, compare = [], csv_zone.differing_keys
 
