@@ -167,7 +167,7 @@ def fit_quality(labelled: DataFrame, *, tasks: int = 8) -> QualityModel | None:
 
     def means(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"x": list(pooled(batch["text"], vectors)), "label": batch["label"],
+            yield pd.DataFrame({"x": [x.tobytes() for x in pooled(batch["text"], vectors)], "label": batch["label"],
                                 "calibrate": batch["calibrate"]})
 
     total = np.zeros(BUCKETS * DIMENSIONS)
@@ -176,15 +176,18 @@ def fit_quality(labelled: DataFrame, *, tasks: int = 8) -> QualityModel | None:
     vectors = total.reshape(BUCKETS, DIMENSIONS)
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors = (vectors / np.maximum(length, 1e-9)).astype(np.float32)
-    rows = labelled.mapInPandas(means, "x array<double>, label int, calibrate boolean").toPandas()
-    # In a fixed order, so that equal rows give an equal model.
-    rows = rows.assign(key=[tuple(x) for x in rows["x"]]).sort_values(["key", "label"])
-    train, rest = rows[~rows["calibrate"]], rows[rows["calibrate"]]
-    if train.empty:
+    # As bytes, since lists of Python numbers take several times the memory of the driver.
+    rows = labelled.mapInPandas(means, "x binary, label int, calibrate boolean").toPandas()
+    x = np.frombuffer(b"".join(rows["x"])).reshape(-1, DIMENSIONS + 1)
+    y, rest = rows["label"].to_numpy(float), rows["calibrate"].to_numpy(bool)
+    if rest.all():
         return None
-    model = QualityModel(vectors, *fit_network(np.stack(train["x"]), train["label"].to_numpy(float)))
-    if rest["label"].nunique() == 2:
-        model.temperature = fit_temperature(model.logits(np.stack(rest["x"])), rest["label"].to_numpy(float))
+    # In a fixed order, so that equal rows give an equal model.
+    order = np.lexsort([y, *x.T[::-1]])
+    x, y, rest = x[order], y[order], rest[order]
+    model = QualityModel(vectors, *fit_network(x[~rest], y[~rest]))
+    if len(np.unique(y[rest])) == 2:
+        model.temperature = fit_temperature(model.logits(x[rest]), y[rest])
     return model
 
 

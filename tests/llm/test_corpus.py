@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import itertools
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -50,6 +51,20 @@ def test_quality_is_learned_and_scores_every_row(spark, odd, empty):
     assert {r["score"] for r in quality.score_quality(odd, None).collect()} == {0.5}
 
 
+def test_quality_fit_holds_few_objects_for_each_row(spark, monkeypatch):
+    held, fit = [], quality.fit_network
+
+    def counted(x, y):
+        held.append(sys.getallocatedblocks())
+        return fit(x, y, steps=1)
+
+    monkeypatch.setattr(quality, "fit_network", counted)
+    rows = spark.range(2000).selectExpr("concat('text ', id) AS text", "int(id % 2) AS label", "false AS calibrate")
+    before = sys.getallocatedblocks()
+    quality.fit_quality(rows, tasks=2)
+    assert held[0] - before < 20 * 2000
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 200
     rows = [(1, "http://a/\r\nX: y", long), (2, "http://b", long), (3, None, "short"), (4, "http://c", "short"),
