@@ -151,7 +151,7 @@ def remove_repeated_lines(docs: DataFrame, *, threshold: float = 0.8) -> DataFra
              .withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\f"))).where("line <> ''"))
     node = F.xxhash64("line").alias("node")
     described = write_and_read(describe_lines(lines.select(node, "line")), "lines")
-    buckets = write_and_read(shared_keys(described.select(F.explode("keys").alias("key"), "node").distinct()), "shared-bands")
+    buckets = write_and_read(shared_keys(described.select(F.explode("keys").alias("key"), "node")), "shared-bands")
     sketches = write_and_read(described.drop("keys").join(bounded(buckets.select("node").distinct()), "node", "left_semi")
                               .dropDuplicates(["node"]), "line-sketches")
 

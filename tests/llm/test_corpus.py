@@ -14,8 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiflow.llm import (archive, contamination, fingerprints, line_dedup, mixing, near_duplicates, personal_data,
-                         quality, secrets, sketches, url_filters)
+from epiflow.llm import (archive, clusters, contamination, fingerprints, line_dedup, mixing, near_duplicates,
+                         personal_data, quality, secrets, sketches, url_filters)
 
 DOCS = "doc_id bigint, text string, source string, n bigint"
 ODD = [(1, None, None, 1), (2, "", "a", 1), (3, " \n\t ", "a", None), (None, "one two", None, 2),
@@ -233,6 +233,11 @@ def test_repeated_lines_go_once(spark, odd, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_keys_that_only_one_node_repeats_are_not_shared(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (2, 6), (2, 7), (3, 8)], "key bigint, node bigint")
+    assert sorted(map(tuple, clusters.shared_keys(rows).collect())) == [(2, 5), (2, 6), (2, 7)]
+
+
 def test_lines_that_differ_late_in_a_long_word_stay(spark):
     rows = [(i, f"See https://example.org/{page} for the full text") for i, page in enumerate(
         ["a/first-story", "b/other-page"])]
